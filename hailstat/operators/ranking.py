@@ -5,8 +5,9 @@
   each task forwards only its local top rows, so a hot group is cheap.
 * "First row per group" and "most frequent partner" are aggregates (min or
   max of a struct), which combine map-side and are immune to skew.
-* A global 0..n−1 numbering range-partitions on the order key, counts each
-  partition and adds per-partition offsets, so no single task sees all rows.
+* Positions within a group (and a global 0..n−1 numbering) range-partition
+  on the order key, count each partition's runs and add offsets, so no
+  single task sees a whole group.
 """
 
 from __future__ import annotations
@@ -77,34 +78,43 @@ def most_frequent_partner(df: DataFrame, entity: str, partner: str, n_name: str
     )
 
 
-def global_row_index(df: DataFrame, order: list[str], index_name: str = "row_index",
-                     num_partitions: int | None = None) -> DataFrame:
-    """Number rows 0..n−1 by ``order`` (which must end in a unique key), distributed.
+def ranked_position(df: DataFrame, keys: list[str], order: list[str], name: str = "position",
+                    num_partitions: int | None = None) -> DataFrame:
+    """1-based position of every row within its group under ``order``, distributed.
 
-    Rows are range-partitioned on the order key and sorted inside each
-    partition, then checkpointed to the shared checkpoint folder so that the
-    counting job and the numbering job see identical partitions.  Partition
-    sizes (one number per partition) are the only thing collected.
+    ``order`` must end in a unique column and ``keys`` must not be NULL.  Rows
+    are range-partitioned on (keys, order) and sorted inside each partition,
+    then checkpointed to the shared checkpoint folder so every later job sees
+    identical partitions.  Each partition holds contiguous runs of groups; a
+    small table of (partition, group) runs -- at most partitions + groups
+    rows -- gives each run its offset, and a join adds it back.  No task ever
+    holds a whole group, so a group with a third of all rows is no problem.
     """
     spark = df.sparkSession
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [*keys, *order]
     ordered = (
-        df.repartitionByRange(n_parts, *[F.col(c) for c in order])
-        .sortWithinPartitions(*order)
+        df.repartitionByRange(n_parts, *[F.col(c) for c in cols])
+        .sortWithinPartitions(*cols)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
     ordered = _reliable_checkpoint(spark, ordered)
-    sizes = {r["_pid"]: r["c"] for r in ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("c")).collect()}
-    offsets, run = [], 0
-    for pid in range(max(sizes, default=-1) + 1):
-        offsets.append(run)
-        run += sizes.get(pid, 0)
-    if not offsets:
-        return ordered.drop("_pid", "_mid").withColumn(index_name, F.lit(None).cast("long"))
-    offset_arr = F.array(*[F.lit(o).cast("long") for o in offsets])
-    local = F.col("_mid") - (F.col("_pid").cast("long") * F.lit(1 << 33))
-    return ordered.withColumn(index_name, F.get(offset_arr, F.col("_pid")) + local).drop("_pid", "_mid")
+    runs = ordered.groupBy("_pid", *keys).agg(
+        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt")
+    )
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    out = ordered.join(runs.select("_pid", *keys, "_first", "_off"), ["_pid", *keys], "inner")
+    pos = F.col("_off") + (F.col("_mid") - F.col("_first")) + F.lit(1)
+    return out.withColumn(name, pos.cast("long")).drop("_pid", "_mid", "_first", "_off")
+
+
+def global_row_index(df: DataFrame, order: list[str], index_name: str = "row_index",
+                     num_partitions: int | None = None) -> DataFrame:
+    """Number rows 0..n−1 by ``order`` (which must end in a unique key), distributed."""
+    out = ranked_position(df, [], order, "_pos", num_partitions)
+    return out.withColumn(index_name, F.col("_pos") - 1).drop("_pos")
 
 
 def _reliable_checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -112,12 +122,3 @@ def _reliable_checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
 
     spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
     return df.checkpoint(eager=True)
-
-
-def rank_in_group_position(df: DataFrame, keys: list[str], order: list[Column],
-                           pos_name: str = "position", size_name: str = "group_size") -> DataFrame:
-    """1-based position and group size within each group under a total order."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumns(
-        {pos_name: F.row_number().over(w), size_name: F.count(F.lit(1)).over(Window.partitionBy(*keys))}
-    )

@@ -24,6 +24,8 @@ def duckdb_rows(sql: str, data_dir: str):
 
 
 def _norm(v, places):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
