@@ -187,3 +187,58 @@ SELECT c AS city, regr_intercept(fare_usd, distance_mi) AS intercept, regr_slope
        count(*)::BIGINT AS n_obs, regr_r2(fare_usd, distance_mi) AS r_squared
 FROM d WHERE c IS NOT NULL GROUP BY c
 """
+
+
+def fare_fixed_effects_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """fare ~ 1 + distance + C(driver) + C(city): the distance slope with classical error.
+
+    Thousands of driver dummies are never materialized: driver and city
+    effects are absorbed on the (driver, city) cell table and the slope
+    follows by Frisch-Waugh-Lovell.  The residual degrees of freedom use the
+    rank of the dummy block, drivers + cities − connected components.
+    """
+    from hailstat.stats.absorb import absorb_two_way
+
+    rows = fare_model_rows(spark, data_dir, ("fare_usd", "distance_mi")).select("driver_id", "city", "fare_usd",
+                                                                                 "distance_mi")
+    ab = absorb_two_way(rows, ["fare_usd", "distance_mi"], "driver_id", "city")
+    s = ab.rows.agg(
+        F.sum(F.col("distance_mi_r") * F.col("fare_usd_r")).alias("xy"),
+        F.sum(F.col("distance_mi_r") * F.col("distance_mi_r")).alias("xx"),
+        F.sum(F.col("fare_usd_r") * F.col("fare_usd_r")).alias("yy"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    beta = s["xy"] / s["xx"]
+    rss = s["yy"] - beta * s["xy"]
+    rank = 1 + ab.n_a + ab.n_b - ab.components
+    s2 = rss / (s["n"] - rank)
+    return spark.createDataFrame([(beta, math.sqrt(s2 / s["xx"]), int(s["n"]), ab.n_a)],
+                                 "coef double, se double, n_obs bigint, n_drivers bigint")
+
+
+def fare_panel_absorbed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """fare on distance with driver and exact pickup-time effects absorbed, clustered by driver.
+
+    Rows whose driver or pickup time occurs once are absorbed exactly by
+    their own dummy, so they are dropped (repeatedly) before the alternating
+    projections; they still count in n_obs, n_drivers, n_times and G.
+    """
+    from hailstat.stats.absorb import absorb_two_way, drop_singletons
+
+    rows = complete_cases(load_current_rides(spark, data_dir), ["fare_usd", "distance_mi"]).select(
+        "driver_id", "pickup_at", "fare_usd", "distance_mi")
+    counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("driver_id").alias("d"),
+                      F.count_distinct("pickup_at").alias("t")).first()
+    core = drop_singletons(rows, "driver_id", "pickup_at")
+    ab = absorb_two_way(core, ["fare_usd", "distance_mi"], "driver_id", "pickup_at")
+    r = ab.rows
+    s = r.agg(F.sum(F.col("distance_mi_r") * F.col("fare_usd_r")).alias("xy"),
+              F.sum(F.col("distance_mi_r") * F.col("distance_mi_r")).alias("xx")).first()
+    beta = s["xy"] / s["xx"]
+    e = F.col("fare_usd_r") - F.lit(beta) * F.col("distance_mi_r")
+    uu = r.groupBy("driver_id").agg(F.sum(F.col("distance_mi_r") * e).alias("u")).agg(
+        F.sum(F.col("u") * F.col("u"))).first()[0]
+    g = int(counts["d"])
+    se = math.sqrt(g / (g - 1.0) * uu) / s["xx"]
+    return spark.createDataFrame([(beta, se, int(counts["n"]), g, int(counts["t"]))],
+                                 "coef double, se double, n_obs bigint, n_drivers bigint, n_times bigint")

@@ -28,6 +28,56 @@ def _x(i: int) -> str:
     return f"_x{i}"
 
 
+# Above this many design columns, per-partition NumPy builds the k-by-k sums
+# (one small matrix per task, summed by Spark) instead of k² Column sums.
+WIDE_DESIGN = 12
+
+
+def _partition_sums(data: DataFrame, k: int, beta=None, bread=None, weight: str | None = None,
+                    ybar: float = 0.0) -> dict:
+    """Sum per-task NumPy partials: n, Σy, Σy², X'X, X'y; or with β the RSS, TSS and meat."""
+    import pandas as pd
+
+    xcols = [_x(i) for i in range(k)]
+    iu = np.triu_indices(k)
+    keys_sym = [f"{'g' if beta is None else 'm'}_{i}_{j}" for i, j in zip(*iu)]
+
+    def partial(batches):
+        acc_sym = np.zeros(len(keys_sym))
+        acc_vec = np.zeros(k)
+        n = sy = syy = rss = tss = 0.0
+        max_lev = 0.0
+        for pdf in batches:
+            X = pdf[xcols].to_numpy(dtype=float)
+            y = pdf["_y"].to_numpy(dtype=float)
+            n += len(y)
+            if beta is None:
+                acc_sym += (X.T @ X)[iu]
+                acc_vec += X.T @ y
+                sy += y.sum()
+                syy += y @ y
+            else:
+                e = y - X @ beta
+                rss += e @ e
+                tss += ((y - ybar) ** 2).sum()
+                if weight is not None:
+                    h = np.einsum("ij,jk,ik->i", X, bread, X)
+                    if len(h):
+                        max_lev = max(max_lev, float(h.max()))
+                    w = {"HC0": 1.0, "HC1": 1.0, "HC2": 1.0 / (1.0 - h), "HC3": 1.0 / (1.0 - h) ** 2}[weight]
+                    acc_sym += ((X * (e * e * w)[:, None]).T @ X)[iu]
+        names = keys_sym + [f"xy_{i}" for i in range(k)] + ["n", "sy", "syy", "rss", "tss", "max_lev"]
+        vals = list(acc_sym) + list(acc_vec) + [n, sy, syy, rss, tss, max_lev]
+        yield pd.DataFrame({"key": names, "v": vals})
+
+    rows = data.select("_y", *xcols).mapInPandas(partial, "key string, v double") \
+        .groupBy("key").agg(F.sum("v").alias("v"), F.max("v").alias("mx")).collect()
+    out = {r["key"]: r["v"] for r in rows}
+    if "max_lev" in out:
+        out["max_lev"] = next(r["mx"] for r in rows if r["key"] == "max_lev")
+    return out
+
+
 def linear_predictor(beta, k: int) -> Column:
     """x'β over the projected design columns, with β as literals."""
     acc = None
@@ -67,7 +117,8 @@ def _unpack_sym(row, k: int, prefix: str) -> np.ndarray:
     m = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):
-            v = row[f"{prefix}_{i}_{j}"] or 0.0
+            v = row[f"{prefix}_{i}_{j}"] if isinstance(row, dict) else row[f"{prefix}_{i}_{j}"]
+            v = v or 0.0
             m[i, j] = m[j, i] = v
     return m
 
@@ -176,13 +227,17 @@ def ols(df: DataFrame, y: str, terms, intercept: bool = True, cov: str = "classi
 def fit_projected(data: DataFrame, design: Design, cov: str = "classical", cluster: str | None = None,
                   cluster_dof: str = "columns") -> LinearFit:
     k = len(design.names)
-    g = data.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("_y").alias("sy"),
-        F.sum(F.col("_y") * F.col("_y")).alias("syy"),
-        *_outer_sums(k),
-        *[F.sum(F.col(_x(i)) * F.col("_y")).alias(f"xy_{i}") for i in range(k)],
-    ).first()
+    wide = k > WIDE_DESIGN
+    if wide:
+        g = _partition_sums(data, k)
+    else:
+        g = data.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("_y").alias("sy"),
+            F.sum(F.col("_y") * F.col("_y")).alias("syy"),
+            *_outer_sums(k),
+            *[F.sum(F.col(_x(i)) * F.col("_y")).alias(f"xy_{i}") for i in range(k)],
+        ).first()
     n = int(g["n"])
     if n == 0:
         raise ValueError("no complete rows to fit")
@@ -206,7 +261,11 @@ def fit_projected(data: DataFrame, design: Design, cov: str = "classical", clust
         }[cov.upper()]
         pass2 += _outer_sums(k, resid * resid * w, "m")
         pass2.append(F.max(lev).alias("max_lev"))
-    s = data.agg(*pass2).first()
+    if wide:
+        hc = cov.upper() if cov.upper() in ("HC0", "HC1", "HC2", "HC3") else None
+        s = _partition_sums(data, k, beta, bread, hc, ybar)
+    else:
+        s = data.agg(*pass2).first()
     rss = float(s["rss"])
     tss = float(s["tss"])
     df_resid = n - rank
@@ -228,9 +287,14 @@ def fit_projected(data: DataFrame, design: Design, cov: str = "classical", clust
         scores = data.groupBy(cluster).agg(
             *[F.sum(F.col(_x(i)) * resid).alias(_x(i)) for i in range(k)]
         )
-        c = scores.agg(F.count(F.lit(1)).alias("G"), *_outer_sums(k, None, "u")).first()
-        n_clusters = int(c["G"])
-        meat = _unpack_sym(c, k, "u")
+        if wide:
+            c = _partition_sums(scores.withColumn("_y", F.lit(0.0)), k)
+            n_clusters = int(c["n"])
+            meat = _unpack_sym(c, k, "g")
+        else:
+            c = scores.agg(F.count(F.lit(1)).alias("G"), *_outer_sums(k, None, "u")).first()
+            n_clusters = int(c["G"])
+            meat = _unpack_sym(c, k, "u")
         kk = k if cluster_dof == "columns" else rank
         corr = (n_clusters / (n_clusters - 1.0)) * ((n - 1.0) / (n - kk)) if n_clusters > 1 else float("nan")
         vcov = corr * (bread @ meat @ bread)
