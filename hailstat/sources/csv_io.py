@@ -35,7 +35,8 @@ def write_csv_with_na(df: DataFrame, path: str) -> None:
         if isinstance(f.dataType, TimestampNTZType):
             c = timestamp_text(c)
         cols.append(c.alias(f.name))
-    df.select(*cols).write.mode("errorifexists").option("header", True).option("nullValue", "NA").csv(path)
+    (df.select(*cols).write.mode("errorifexists").option("header", True).option("nullValue", "NA")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv_with_na(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -48,7 +49,8 @@ def read_csv_with_na(spark: SparkSession, path: str, schema: StructType) -> Data
         f if not isinstance(f.dataType, TimestampNTZType) else StructField(f.name, StringType(), True)
         for f in schema.fields
     ])
-    raw = spark.read.schema(as_text).option("header", True).option("nullValue", "NA").csv(path)
+    raw = (spark.read.schema(as_text).option("header", True).option("nullValue", "NA")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return raw.select(*[
         F.col(f.name).cast("timestamp_ntz").alias(f.name) if isinstance(f.dataType, TimestampNTZType)
         else F.col(f.name) for f in schema.fields
