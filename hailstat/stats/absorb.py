@@ -65,15 +65,79 @@ def connected_components(cells: DataFrame, a: str, b: str, max_iter: int = 200)
         new = edges.join(lb, "_b").groupBy("_a").agg(F.min("_lb").alias("_l2"))
         joined = label.join(new, "_a")
         changed = joined.where(F.col("_l2") < F.col("_l")).limit(1).count()
-        label = _checkpoint(joined.select("_a", F.least("_l", "_l2").alias("_l")))
+        label = joined.select("_a", F.least("_l", "_l2").alias("_l"))
+        label = _checkpoint(label) if i % 5 == 4 else label.persist(StorageLevel.MEMORY_AND_DISK)
         if changed == 0:
             break
     return label.select("_l").distinct().count()
 
 
+# A factor with at most this many levels is solved exactly through its Schur complement.
+SMALL_FACTOR = 50
+
+
+def _solve_small_b(df: DataFrame, values: list[str], a: str, b: str, cells: DataFrame, tot_a: DataFrame,
+                   tot_b: DataFrame, levels: list) -> "Absorbed":
+    """Exact two-way effects when B has few levels L.
+
+    Eliminating A leaves the L-by-L system (N_B − Σ_a n_a n_a' / n_a) γ =
+    S_B − Σ_a n_a S_a / n_a, where n_a is the row of cell counts of level a.
+    Its terms are sums over the A table (one aggregate of L(L+1)/2 + L·v
+    sums); the driver solves it with a pseudo-inverse, whose rank is the rank
+    of the B block after A, and α_a = (S_a − n_a'γ) / n_a follows on Spark.
+    """
+    import numpy as np
+
+    from hailstat.stats.linalg import pinv_with_rank
+
+    spark = df.sparkSession
+    L = len(levels)
+    pos = F.array_position(F.array(*[F.lit(lv) for lv in levels]), F.col(b)) - 1
+    per_a = cells.withColumn("_bi", pos).groupBy(a).agg(
+        *[F.sum(F.when(F.col("_bi") == j, F.col("_n")).otherwise(0)).alias(f"_c{j}") for j in range(L)]
+    ).join(tot_a, a)
+    sums = [F.sum(F.col(f"_c{i}") * F.col(f"_c{j}") / F.col("_na")).alias(f"m_{i}_{j}")
+            for i in range(L) for j in range(i, L)]
+    sums += [F.sum(F.col(f"_c{j}") * F.col(f"_sa_{v}") / F.col("_na")).alias(f"r_{v}_{j}")
+             for v in values for j in range(L)]
+    g = per_a.agg(*sums).first()
+    tb = {r[b]: r for r in tot_b.collect()}
+    m = np.zeros((L, L))
+    for i in range(L):
+        for j in range(i, L):
+            m[i, j] = m[j, i] = -(g[f"m_{i}_{j}"] or 0.0)
+        m[i, i] += tb[levels[i]]["_nb"]
+    inv, rank = pinv_with_rank(m)
+    gam_rows, gam_vals = [], {}
+    for v in values:
+        rhs = np.array([tb[levels[j]][f"_sb_{v}"] - (g[f"r_{v}_{j}"] or 0.0) for j in range(L)])
+        gam_vals[v] = inv @ rhs
+    for j, lv in enumerate(levels):
+        gam_rows.append((lv, *[float(gam_vals[v][j]) for v in values]))
+    b_type = tot_b.schema[b].dataType.simpleString()
+    gam = spark.createDataFrame(gam_rows, f"`{b}` {b_type}, " + ", ".join(f"_g_{v} double" for v in values))
+    alp = per_a.select(a, *[
+        ((F.col(f"_sa_{v}") - sum((F.col(f"_c{j}") * F.lit(float(gam_vals[v][j])) for j in range(L)),
+                                  F.lit(0.0))) / F.col("_na")).alias(f"_a_{v}")
+        for v in values
+    ])
+    alp = _checkpoint(alp)
+    rows = df.join(alp, a).join(F.broadcast(gam), b)
+    rows = rows.withColumns(
+        {f"{v}_r": F.col(v) - F.col(f"_a_{v}") - F.col(f"_g_{v}") for v in values}
+    ).drop(*[f"_a_{v}" for v in values], *[f"_g_{v}" for v in values])
+    n_a = tot_a.count()
+    cells.unpersist()
+    return Absorbed(rows, n_a, L, L - rank, 0)
+
+
 def absorb_two_way(df: DataFrame, values: list[str], a: str, b: str, tol: float = 1e-12,
                    max_sweeps: int = 10000, checkpoint_every: int = 10, check_every: int = 4) -> Absorbed:
-    """Residualize ``values`` on A and B dummies (with an intercept absorbed); eager."""
+    """Residualize ``values`` on A and B dummies (with an intercept absorbed); eager.
+
+    When B has at most ``SMALL_FACTOR`` levels the effects are solved exactly
+    (see :func:`_solve_small_b`); otherwise by alternating projections.
+    """
     cells = df.groupBy(a, b).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(v).alias(f"_s_{v}") for v in values]
     ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -81,6 +145,9 @@ def absorb_two_way(df: DataFrame, values: list[str], a: str, b: str, tol: float
     tot_b = cells.groupBy(b).agg(F.sum("_n").alias("_nb"), *[F.sum(f"_s_{v}").alias(f"_sb_{v}") for v in values])
     tot_a = _checkpoint(tot_a)
     tot_b = _checkpoint(tot_b)
+    small = tot_b.select(b).limit(SMALL_FACTOR + 1).collect()
+    if len(small) <= SMALL_FACTOR:
+        return _solve_small_b(df, values, a, b, cells, tot_a, tot_b, sorted(r[0] for r in small))
     gam = tot_b.select(b, *[F.lit(0.0).alias(f"_g_{v}") for v in values])
     scale = max(1.0, max(abs(x or 0.0) for x in cells.agg(
         *[F.max(F.abs(F.col(f"_s_{v}") / F.col("_n"))) for v in values]).first()))
