@@ -85,17 +85,26 @@ def present_features(texts: pa.Array, selected: np.ndarray) -> Iterator[tuple[Bl
 
 def _fit_logistic(row: np.ndarray, column: np.ndarray, scale: np.ndarray, y: np.ndarray,
                   penalty: float, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Ridge-penalised logistic regression on sparse 0/1 rows times ``scale``, by accelerated gradient steps."""
+    """Ridge-penalised logistic regression on sparse 0/1 rows times ``scale``, by accelerated gradient steps.
+
+    Both labels weigh the same in total, so that a rare one is not drowned out.
+    """
     value = scale[column]
     n, k = len(y), len(scale)
-    row_norm = np.bincount(row, value**2, minlength=n)
-    step = 1 / (0.25 * (row_norm.mean() * 4 + 1) + penalty)
+    share = np.where(y == 1, 0.5 / y.sum(), 0.5 / (n - y.sum()))
+    v, length = np.ones(k + 1), 1.0
+    for _ in range(30):  # the largest curvature of the mean log loss, for the step size
+        z = np.bincount(row, value * v[column], minlength=n) + v[k]
+        z *= share
+        v = np.append(np.bincount(column, value * z[row], minlength=k), z.sum())
+        length = float(np.linalg.norm(v))
+        v /= max(length, 1e-12)
+    step = 1 / (0.3 * length + penalty)
     w = previous = np.zeros(k + 1)
-    w[k] = previous[k] = np.log((y.sum() + 0.5) / (n - y.sum() + 0.5))
     for t in range(steps):
         ahead = w + t / (t + 3) * (w - previous)
         z = np.bincount(row, value * ahead[column], minlength=n) + ahead[k]
-        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y) / n
+        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y) * share
         gradient = np.append(np.bincount(column, value * error[row], minlength=k) + penalty * ahead[:k], error.sum())
         w, previous = ahead - step * gradient, w
     return w[:k], float(w[k])
@@ -103,7 +112,7 @@ def _fit_logistic(row: np.ndarray, column: np.ndarray, scale: np.ndarray, y: np.
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds: int = 5, fold: int = 0,
                  max_documents: int = 20000, max_features: int = 2000, min_documents: int = 3,
-                 penalty: float = 1e-4) -> ToxicityModel:
+                 penalty: float = 1e-2) -> ToxicityModel:
     """Fit on at most ``max_documents`` labelled documents that are not held out.
 
     Without documents of both labels the model scores every text with the
