@@ -41,19 +41,20 @@ def _bits(hashes: np.ndarray, level: np.ndarray | int) -> Iterator[np.ndarray]:
         yield ((a + np.uint64(i) * b) & np.uint64(SEGMENT_BITS - 1)).astype(np.int64)
 
 
-def build_filter(counts: DataFrame) -> np.ndarray:
+def build_filter(counts: DataFrame, prune: bool = True) -> np.ndarray:
     """The filter of a table (gram long, n long), as bytes in a row of 64 KB for each segment.
 
     The rarest n-grams are left out as far as the levels to store exceed the
     filter's capacity: whole levels of count, so the choice depends on the
-    counts alone.
+    counts alone.  With ``prune`` off all are stored, and beyond the capacity
+    false positives become more frequent.
     """
     level = F.floor(F.log2("n")).cast("int") + 1
     by_level = sorted((r[0], r[1]) for r in counts.groupBy(level.alias("level")).count().collect())
     least, used = 1, 0
     for at, n in reversed(by_level):
         used += at * n
-        if used > CAPACITY:
+        if prune and used > CAPACITY:
             least = at + 1
             break
 
@@ -77,7 +78,7 @@ def build_filter(counts: DataFrame) -> np.ndarray:
     kept = counts.where(F.col("n") >= 2 ** (least - 1)).select("gram", "n")
     dealt = kept.repartition(F.shiftrightunsigned("gram", 56))
     out = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
-    for row in dealt.mapInArrow(fill, "segment int, bits binary").toLocalIterator():
+    for row in dealt.mapInArrow(fill, "segment int, bits binary").toArrow().to_pylist():
         out[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
     return out
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstat.llm.count_filter import build_filter, middle_count, read_levels
+from hailstat.llm.hash_tables import least_count, lookup, sorted_table
 from hailstat.llm.labelled import held_out
 from hailstat.llm.text_columns import documents, stored, unused_name, with_text_results
 from hailstat.llm.word_arrays import Block, blocks, combine, hash_ranges, words_of
@@ -67,33 +68,6 @@ def _count(texts: DataFrame, pick) -> DataFrame:
     return texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _at_least(counts: DataFrame, most: int) -> int:
-    """The smallest count, of a ladder with 8 steps to each doubling, that at most ``most`` n-grams reach."""
-    step = F.floor(8 * F.log2("n")).cast("int")
-    total, least = 0, None
-    for at, n in sorted(((r[0], r[1]) for r in counts.groupBy(step.alias("s")).count().collect()), reverse=True):
-        total += n
-        if total > most:
-            return least if least is not None else int(2 ** ((at + 1) / 8)) + 1
-        least = int(np.ceil(2 ** (at / 8) - 1e-9))
-    return 1
-
-
-def _lookup(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in a sorted table and whether each hash is there."""
-    if not len(table):
-        return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
-    at = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
-    return at, table[at] == hashes
-
-
-def _sorted_table(counts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    rows = counts.where(F.col("n") >= least).select("gram", "n").toArrow()
-    grams, n = rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy()
-    order = np.argsort(grams)
-    return grams[order], n[order]
-
-
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", keep: list[str] | None = None,
                 name: str = "lm", pair_share: float = 0.4) -> DataFrame:
     """Add a struct column ``name`` with each text's scores under a model of the ``training`` texts.
@@ -109,15 +83,15 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", keep:
     words = stored(_count(texts, lambda block: tokens_of(block)[1]), "words")
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     mass = totals["n"] + totals["v"] + 1
-    table_least = _at_least(words, TABLE_WORDS)
-    table = _sorted_table(words, table_least)
-    frequent = _sorted_table(words, _at_least(words, PAIR_WORDS))[0]
+    table_least = least_count(words, TABLE_WORDS)
+    table = sorted_table(words, table_least)
+    frequent = sorted_table(words, least_count(words, PAIR_WORDS))[0]
     pair_words = np.unique(np.append(frequent, BEGIN))
 
     def frequent_pairs(block: Block) -> np.ndarray:
         text, tokens = tokens_of(block)
         before, pairs = pairs_of(text, tokens)
-        return pairs[_lookup(pair_words, tokens)[1] & _lookup(pair_words, before)[1]]
+        return pairs[lookup(pair_words, tokens)[1] & lookup(pair_words, before)[1]]
 
     begins = spark.range(1).select(F.lit(int(BEGIN.astype(np.int64))).alias("gram"),
                                    F.lit(training.count()).cast("long").alias("n")).where("n > 0")
@@ -131,7 +105,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", keep:
         for block in blocks(texts):
             text, tokens = tokens_of(block)
             kinds, where = np.unique(tokens, return_inverse=True)
-            at, known = _lookup(grams, kinds)
+            at, known = lookup(grams, kinds)
             in_table = known[where]
             n_tokens.append(np.bincount(text, minlength=block.n_texts))
             n_known.append(np.bincount(text[in_table], minlength=block.n_texts))
@@ -141,7 +115,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", keep:
             counts_read = middle_count(read_levels(filled, kinds))
             p = ((counts_read + 1) / mass)[where]
             before, pairs = pairs_of(text, tokens)
-            is_paired = _lookup(paired, kinds)[1][where]
+            is_paired = lookup(paired, kinds)[1][where]
             has_pairs = np.concatenate([[False], is_paired[:-1]]) | (before == BEGIN)
             both = np.flatnonzero(is_paired & has_pairs)
             pair_kinds, pair_where = np.unique(pairs[both], return_inverse=True)
