@@ -286,6 +286,49 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.when(F.col("label").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"))
 
 
+def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5,
+                     percent: int = 80) -> DataFrame:
+    """The rows without near copies: of each component, the one with the smallest id, columns unchanged.
+
+    Rows without a word in their text have no copies and stay.  Rows with equal
+    id and equal n-grams are one row.
+    """
+    name = unused_name(docs, "found")
+    indexed = stored(_indexed(docs, text, [doc_id], name, size, percent).select(
+        F.col(doc_id).alias("id"), F.col(name)["key"].alias("key"), *[F.col(name)[c].alias(c) for c in (
+            "n", "singles", "pairs")]), "index")
+    labels = similar_sets(indexed, docs, text, size, percent)
+    # only sets that are in a component, or that several rows have, can lose a row
+    shared = indexed.where("key IS NOT NULL").groupBy("key").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(F.struct(F.col("id").isNull().alias("no_id"), "id")).alias("first"))
+    shared = shared.join(labels.toDF("key", "label"), "key", "left").where("rows > 1 OR label IS NOT NULL")
+    kept = shared.groupBy(F.coalesce("label", "key").alias("label")).agg(
+        F.min(F.struct("first", "key")).alias("best")).select("best.key", "best.first.id")
+    shared = stored(shared.select("key").join(kept.withColumn("stays", F.lit(True)), "key", "left"), "copies")
+
+    crowded = docs.sparkSession.sparkContext.broadcast(build_filter(
+        shared.select(F.col("key").alias("gram"), F.lit(1).cast("long").alias("n")), prune=False))
+
+    def compute(texts: pa.Array) -> dict[str, pa.Array]:
+        keys, maybe = [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+        for block in blocks(texts):
+            of, grams = gram_sets(block, size)
+            own = set_keys(of, grams, block.n_texts)
+            keys.append(own.view(np.int64))
+            maybe.append((read_levels(crowded.value, own) > 0) & (np.bincount(of, minlength=block.n_texts) > 0))
+        return {"key": pa.array(np.concatenate(keys)), "maybe": pa.array(np.concatenate(maybe))}
+
+    # rows that surely have no copy pass by; only the others are shuffled with their texts
+    keyed = with_text_results(docs, text, compute, "key long, maybe boolean", name)
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    few = keyed.where(F.col(name)["maybe"])
+    judged = few.join(shared.toDF("_key", "_id", "_stays"), F.col(name)["key"] == F.col("_key"), "left")
+    single = judged.where(F.col("_key").isNull()).select(*columns)
+    chosen = judged.where(F.col("_stays") & F.col(f"`{doc_id}`").eqNullSafe(F.col("_id")))
+    first = chosen.groupBy("_key").agg(F.first(F.struct(*columns)).alias("row")).select("row.*")
+    return keyed.where(~F.col(name)["maybe"]).select(*columns).unionByName(single).unionByName(first)
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of texts that it is nearly equal to."""
     return link_documents(documents(spark, data_dir))
