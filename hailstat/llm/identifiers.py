@@ -50,17 +50,21 @@ def running_sums(sizes: Column) -> Column:
         p, lambda x: x + end - F.element_at(p, -1))))
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Leftmost matches that do not overlap: array of (start, end, value, before), ``before`` being the word ahead."""
-    found = F.when(text.rlike(HINTS[pattern]), text).otherwise("")
-    whole = rf"\G(?s:.*?)({pattern})"  # each begins where the last one ended, so the lengths add up to the places
-    parts = F.regexp_extract_all(found, F.lit(whole), F.lit(0))
-    values = F.regexp_extract_all(found, F.lit(whole), F.lit(1))
-    sized = F.zip_with(parts, values, lambda part, value: F.struct(
-        F.length(part).cast("long").alias("size"), value.alias("value"),
-        F.lower(F.regexp_extract(F.substring(F.substring(part, F.lit(1), F.length(part) - F.length(value)), -40, 40),
-                                 r"(\S+)\s*$", 1)).alias("before")))
-    return F.zip_with(sized, running_sums(F.transform(sized, lambda s: s["size"])), lambda s, end: F.struct(
+def _scan(text: Column, pattern: str) -> Column:
+    """Leftmost matches that do not overlap: array of (size, value, before), ``size`` counting from the last
+    match's end and ``before`` being the word ahead."""
+    found = F.when(text.contains("@") if pattern == EMAIL else text.rlike(HINTS[pattern]), text).otherwise("")
+    whole = rf"\G(?s:.*?)({pattern})"  # each begins where the last one ended, so the sizes add up to the places
+    return F.zip_with(
+        F.regexp_extract_all(found, F.lit(whole), F.lit(0)), F.regexp_extract_all(found, F.lit(whole), F.lit(1)),
+        lambda part, value: F.struct(
+            F.length(part).cast("long").alias("size"), value.alias("value"), F.lower(F.regexp_extract(F.substring(
+                F.substring(part, F.lit(1), F.length(part) - F.length(value)), -40, 40), r"(\S+)\s*$", 1)
+            ).alias("before")))
+
+
+def _placed(scanned: Column, ends: Column) -> Column:
+    return F.zip_with(scanned, ends, lambda s, end: F.struct(
         (end - F.length(s["value"])).alias("start"), end.alias("end"), s["value"].alias("value"),
         s["before"].alias("before")))
 
@@ -87,21 +91,33 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _seeds(text: Column, kind: int, pattern: str) -> Column:
-    valid = F.filter(matches(text, pattern), lambda m: _valid(KINDS[kind], m["value"]))
-    return F.transform(valid, lambda m: F.struct(
+def _seeds(placed: Column, kind: int) -> Column:
+    return F.transform(F.filter(placed, lambda m: _valid(KINDS[kind], m["value"])), lambda m: F.struct(
         m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end"), m["value"].alias("value"),
         m["before"].alias("before")))
 
 
 def mark(docs: DataFrame, text: str, name: str) -> DataFrame:
-    """Add a struct column ``name``: ``seeds`` in the fixed formats by start, and ``others`` that might be identifiers."""
+    """Add a struct column ``name``: ``seeds`` in the fixed formats by start, and ``others`` that might be identifiers.
+
+    The column is made in steps, each reading the last one's results several
+    times: in a single expression Spark would search the text as often.
+    """
     value = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
-    found = [_seeds(value, k, pattern) for k, pattern in enumerate((EMAIL, IP, CARD, PHONE))]
-    return docs.withColumn(name, F.struct(F.array_sort(F.concat(*found)).alias("seeds"),
-                                          matches(value, UNSEEN).alias("others"))).withColumn(
-        name, F.struct(F.col(name)["seeds"].alias("seeds"), F.filter(F.col(name)["others"], lambda o: ~F.exists(
-            F.col(name)["seeds"], lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"]))).alias("others")))
+    patterns = (EMAIL, IP, CARD, PHONE, UNSEEN)
+    places = range(len(patterns))
+    step = F.col(name)
+    out = docs.withColumn(name, F.struct(*[_scan(value, p).alias(f"m{k}") for k, p in enumerate(patterns)]))
+    out = out.withColumn(name, F.struct(
+        *[step[f"m{k}"].alias(f"m{k}") for k in places],
+        *[F.transform(step[f"m{k}"], lambda m: m["size"]).alias(f"s{k}") for k in places]))
+    out = out.withColumn(name, F.struct(*[
+        _placed(step[f"m{k}"], running_sums(step[f"s{k}"])).alias(f"m{k}") for k in places]))
+    out = out.withColumn(name, F.struct(
+        F.array_sort(F.concat(*[_seeds(step[f"m{k}"], k) for k in range(len(KINDS))])).alias("seeds"),
+        step[f"m{len(KINDS)}"].alias("others")))
+    return out.withColumn(name, F.struct(step["seeds"].alias("seeds"), F.filter(step["others"], lambda o: ~F.exists(
+        step["seeds"], lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"]))).alias("others")))
 
 
 def learn_patterns(marked: DataFrame, name: str, rounds: int = 3, least_score: float = 0.8, least_seeds: int = 5,
