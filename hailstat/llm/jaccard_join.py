@@ -30,7 +30,7 @@ from hailstat.llm.hash_tables import least_count, lookup, sorted_table
 from hailstat.llm.text_columns import documents, stored, unused_name, with_text_results
 from hailstat.llm.word_arrays import Block, blocks, combine, hash_ranges, mix, words_of
 
-TABLE_GRAMS = 1 << 19
+TABLE_GRAMS = 1 << 21
 COUNT_AT_ONCE = 1 << 22
 
 INDEX = "n long, key long, singles array<struct<entry:long,place:int>>, pairs array<struct<entry:long,place:int>>"
@@ -220,8 +220,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str, size: int, percent:
                                       pa.list_(pa.int64()))})
 
     sets = docs.select(F.col(f"`{text}`").cast("string")).mapInArrow(fetch, "key long, grams array<long>")
-    sets = stored(sets.join(wanted, F.col("key") == F.col("gram"), "left_semi")
-                  .groupBy("key").agg(F.first("grams").alias("grams")), "sets")
+    sets = sets.groupBy("key").agg(F.first("grams").alias("grams"))  # both joins read the same shuffle
     joined = pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     return joined.where(100 * common >= percent * (F.size("grams_a") + F.size("grams_b") - common)).select("a", "b")
