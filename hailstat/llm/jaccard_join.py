@@ -165,7 +165,13 @@ def _lists(text: np.ndarray, entry: np.ndarray, place: np.ndarray, n_texts: int)
 
 
 def _indexed(docs: DataFrame, text: str, keep: list[str], name: str, size: int, percent: int) -> DataFrame:
-    """Each row's set size, set key and index entries."""
+    """Each row's set size, set key and index entries.
+
+    Below 75 per cent, similar sets may differ so much in size that their
+    classes of frequent n-grams would not agree.
+    """
+    if not 75 <= percent <= 100:
+        raise ValueError(f"the similarity must lie between 75 and 100 per cent, not at {percent}")
     counts = stored(frequent_grams(docs, text, size), "grams")
     table, n = sorted_table(counts, max(2, least_count(counts, TABLE_GRAMS)))
     rank = np.empty(len(table), np.int64)
