@@ -38,6 +38,7 @@ _HART_DEN = (
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
 # Depth of the tail continued fraction; 20 terms keep 1e-14 relative accuracy beyond 7.07.
 _TAIL_TERMS = 20
+_FAR = 7.07106781186547
 
 
 def _horner(coefs, x: Column) -> Column:
@@ -47,16 +48,21 @@ def _horner(coefs, x: Column) -> Column:
     return acc
 
 
+def _tail_fraction(a: Column) -> Column:
+    """φ(a) / Φ(−a) for a of 7 or more, by Laplace's continued fraction."""
+    frac = a
+    for k in range(_TAIL_TERMS, 0, -1):
+        frac = a + F.lit(float(k)) / frac
+    return frac
+
+
 def normal_lower_tail_abs(x: Column) -> Column:
     """Φ(−|x|), the lower tail at −|x|."""
     a = F.abs(x)
     e = F.exp(-(a * a) / F.lit(2.0))
     near = e * _horner(_HART_NUM, a) / _horner(_HART_DEN, a)
-    frac = a
-    for k in range(_TAIL_TERMS, 0, -1):
-        frac = a + F.lit(float(k)) / frac
-    far = e / frac / F.lit(_SQRT_2PI)
-    return F.when(a > F.lit(37.0), F.lit(0.0)).when(a < F.lit(7.07106781186547), near).otherwise(far)
+    far = e / _tail_fraction(a) / F.lit(_SQRT_2PI)
+    return F.when(a < F.lit(_FAR), near).otherwise(far)
 
 
 def normal_cdf(x: Column) -> Column:
@@ -68,3 +74,14 @@ def normal_cdf(x: Column) -> Column:
 def normal_pdf(x: Column) -> Column:
     """φ(x)."""
     return F.exp(-(x * x) / F.lit(2.0)) / F.lit(_SQRT_2PI)
+
+
+def normal_hazard(x: Column) -> Column:
+    """φ(x) / Φ(x).  Far below zero, where both vanish, it is the continued fraction itself."""
+    return F.when(x < F.lit(-_FAR), _tail_fraction(F.abs(x))).otherwise(normal_pdf(x) / normal_cdf(x))
+
+
+def normal_log_cdf(x: Column) -> Column:
+    """log Φ(x), finite however far below zero x lies."""
+    far = -(x * x) / F.lit(2.0) - F.log(_tail_fraction(F.abs(x))) - F.lit(math.log(_SQRT_2PI))
+    return F.when(x < F.lit(-_FAR), far).otherwise(F.log(normal_cdf(x)))

@@ -111,8 +111,15 @@ def validate_rides(rides: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def rides_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rides annotated with their standardized city and first failed value rule."""
-    return validate_rides(read_table(spark, data_dir, "rides"), read_table(spark, data_dir, "zones"))
+    """Split the raw rides into stored clean and quarantined rows; returns both, read back.
+
+    Every row has its standardized city and first failed value rule.  The
+    tables and the counts per rule lie in a fresh folder below the checkpoint folder.
+    """
+    out_dir = scratch_path(spark, "rides-validation")
+    run_rides_validation(spark, data_dir, out_dir)
+    clean = spark.read.parquet(f"{out_dir}/validated").withColumn("bad_reason", F.lit(None).cast("string"))
+    return clean.unionByName(spark.read.parquet(f"{out_dir}/quarantine"))
 
 
 RIDES_VALIDATE_SQL = """
@@ -139,13 +146,15 @@ FROM r
 
 
 def run_rides_validation(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write clean rows to ``validated``, bad rows to ``quarantine``; return row counts per reason."""
-    checked = rides_validate(spark, data_dir)
+    """Write clean rows to ``validated``, bad rows to ``quarantine`` and row counts per reason to
+    ``reason_counts``, which is returned."""
+    checked = validate_rides(read_table(spark, data_dir, "rides"), read_table(spark, data_dir, "zones"))
     checked.where(F.col("bad_reason").isNull()).drop("bad_reason") \
         .write.mode("errorifexists").parquet(f"{out_dir}/validated")
     checked.where(F.col("bad_reason").isNotNull()).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/quarantine").groupBy("bad_reason").agg(
-        F.count(F.lit(1)).alias("n_rows"))
+    spark.read.parquet(f"{out_dir}/quarantine").groupBy("bad_reason").agg(F.count(F.lit(1)).alias("n_rows")) \
+        .write.mode("errorifexists").parquet(f"{out_dir}/reason_counts")
+    return spark.read.parquet(f"{out_dir}/reason_counts")
 
 
 def _committed_versions(spark: SparkSession, target: str) -> list[tuple[int, str]]:

@@ -1,17 +1,17 @@
-"""Two-way fixed effects absorbed by alternating projections on the cell table.
+"""Two-way fixed effects absorbed by conjugate gradients on the cell table.
 
-For factors A and B, the least-squares effects of a variable v solve
-α_a = (S_a − Σ_b n_ab γ_b) / n_a and γ_b = (S_b − Σ_a n_ab α_a) / n_b, which
-involve only the (a, b) cell counts and sums.  The iteration therefore runs
-on the cell table -- one row per populated (a, b) pair -- with two grouped
-aggregates and two joins per sweep, all on Spark, checkpointed every few
-sweeps to cut lineage.  The row-level residual v − α_a − γ_b then takes one
-join per factor.  By Frisch-Waugh-Lovell, least squares of residualized y
-on residualized x gives the slopes of the model with both sets of dummies.
+For factors A and B, eliminating A's effects leaves the system
+(N_B - C' N_A^-1 C) g = S_B - C' N_A^-1 S_A for those of B, where C holds the
+row counts of the populated (a, b) cells and S the sums of a variable.  Each
+step multiplies by that matrix: two joins and two grouped aggregates over the
+cell table, on Spark, with the vectors stored per level of B.  The row-level
+residual then takes one join per factor.  By Frisch-Waugh-Lovell, least squares
+of residualized y on residualized x gives the slopes of the model with both
+sets of dummies.
 
 Singleton cells are removed first (a level seen on one row absorbs it
 exactly), repeatedly, which leaves the slopes unchanged and shrinks the
-problem.  The rank of the dummy block is levels(A) + levels(B) − connected
+problem.  The rank of the dummy block is levels(A) + levels(B) - connected
 components of the bipartite level graph; components come from min-label
 propagation over the same cell table.
 """
@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +31,10 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def drop_singletons(df: DataFrame, a: str, b: str, max_rounds: int = 50) -> DataFrame:
+def drop_singletons(df: DataFrame, a: str, b: str) -> DataFrame:
     """Repeatedly drop rows whose A level or B level occurs on a single row."""
     cur = df
-    for _ in range(max_rounds):
+    while True:
         before = cur.count()
         ca = cur.groupBy(a).agg(F.count(F.lit(1)).alias("_na")).where(F.col("_na") > 1).select(a)
         cb = cur.groupBy(b).agg(F.count(F.lit(1)).alias("_nb")).where(F.col("_nb") > 1).select(b)
@@ -43,7 +42,6 @@ def drop_singletons(df: DataFrame, a: str, b: str, max_rounds: int = 50) -> Data
         if nxt.count() == before:
             return nxt
         cur = nxt
-    return cur
 
 
 @dataclass
@@ -55,134 +53,82 @@ class Absorbed:
     sweeps: int
 
 
-def connected_components(cells: DataFrame, a: str, b: str, max_iter: int = 200) -> int:
+def connected_components(cells: DataFrame, a: str, b: str) -> int:
     """Number of connected components of the bipartite graph of populated (a, b) cells."""
     edges = cells.select(F.col(a).cast("string").alias("_a"), F.col(b).cast("string").alias("_b")).distinct()
     edges = _checkpoint(edges)
     label = edges.groupBy("_a").agg(F.min(F.concat(F.lit("a"), F.col("_a"))).alias("_l"))
-    for i in range(max_iter):
+    while True:
         lb = edges.join(label, "_a").groupBy("_b").agg(F.min("_l").alias("_lb"))
         new = edges.join(lb, "_b").groupBy("_a").agg(F.min("_lb").alias("_l2"))
-        joined = label.join(new, "_a")
-        changed = joined.where(F.col("_l2") < F.col("_l")).limit(1).count()
+        joined = _checkpoint(label.join(new, "_a"))
         label = joined.select("_a", F.least("_l", "_l2").alias("_l"))
-        label = _checkpoint(label) if i % 5 == 4 else label.persist(StorageLevel.MEMORY_AND_DISK)
-        if changed == 0:
-            break
-    return label.select("_l").distinct().count()
+        if not joined.where(F.col("_l2") < F.col("_l")).limit(1).count():
+            return label.select("_l").distinct().count()
 
 
-# A factor with at most this many levels is solved exactly through its Schur complement.
-SMALL_FACTOR = 50
-
-
-def _solve_small_b(df: DataFrame, values: list[str], a: str, b: str, cells: DataFrame, tot_a: DataFrame,
-                   tot_b: DataFrame, levels: list) -> "Absorbed":
-    """Exact two-way effects when B has few levels L.
-
-    Eliminating A leaves the L-by-L system (N_B − Σ_a n_a n_a' / n_a) γ =
-    S_B − Σ_a n_a S_a / n_a, where n_a is the row of cell counts of level a.
-    Its terms are sums over the A table (one aggregate of L(L+1)/2 + L·v
-    sums); the driver solves it with a pseudo-inverse, whose rank is the rank
-    of the B block after A, and α_a = (S_a − n_a'γ) / n_a follows on Spark.
-    """
-    import numpy as np
-
-    from hailstat.stats.linalg import pinv_with_rank
-
-    spark = df.sparkSession
-    L = len(levels)
-    pos = F.array_position(F.array(*[F.lit(lv) for lv in levels]), F.col(b)) - 1
-    per_a = cells.withColumn("_bi", pos).groupBy(a).agg(
-        *[F.sum(F.when(F.col("_bi") == j, F.col("_n")).otherwise(0)).alias(f"_c{j}") for j in range(L)]
-    ).join(tot_a, a)
-    sums = [F.sum(F.col(f"_c{i}") * F.col(f"_c{j}") / F.col("_na")).alias(f"m_{i}_{j}")
-            for i in range(L) for j in range(i, L)]
-    sums += [F.sum(F.col(f"_c{j}") * F.col(f"_sa_{v}") / F.col("_na")).alias(f"r_{v}_{j}")
-             for v in values for j in range(L)]
-    g = per_a.agg(*sums).first()
-    tb = {r[b]: r for r in tot_b.collect()}
-    m = np.zeros((L, L))
-    for i in range(L):
-        for j in range(i, L):
-            m[i, j] = m[j, i] = -(g[f"m_{i}_{j}"] or 0.0)
-        m[i, i] += tb[levels[i]]["_nb"]
-    inv, rank = pinv_with_rank(m)
-    gam_rows, gam_vals = [], {}
-    for v in values:
-        rhs = np.array([tb[levels[j]][f"_sb_{v}"] - (g[f"r_{v}_{j}"] or 0.0) for j in range(L)])
-        gam_vals[v] = inv @ rhs
-    for j, lv in enumerate(levels):
-        gam_rows.append((lv, *[float(gam_vals[v][j]) for v in values]))
-    b_type = tot_b.schema[b].dataType.simpleString()
-    gam = spark.createDataFrame(gam_rows, f"`{b}` {b_type}, " + ", ".join(f"_g_{v} double" for v in values))
-    alp = per_a.select(a, *[
-        ((F.col(f"_sa_{v}") - sum((F.col(f"_c{j}") * F.lit(float(gam_vals[v][j])) for j in range(L)),
-                                  F.lit(0.0))) / F.col("_na")).alias(f"_a_{v}")
-        for v in values
-    ])
-    alp = _checkpoint(alp)
-    rows = df.join(alp, a).join(F.broadcast(gam), b)
-    rows = rows.withColumns(
-        {f"{v}_r": F.col(v) - F.col(f"_a_{v}") - F.col(f"_g_{v}") for v in values}
-    ).drop(*[f"_a_{v}" for v in values], *[f"_g_{v}" for v in values])
-    n_a = tot_a.count()
-    cells.unpersist()
-    return Absorbed(rows, n_a, L, L - rank, 0)
-
-
-def absorb_two_way(df: DataFrame, values: list[str], a: str, b: str, tol: float = 1e-12,
-                   max_sweeps: int = 10000, checkpoint_every: int = 10, check_every: int = 4) -> Absorbed:
+def absorb_two_way(df: DataFrame, values: list[str], a: str, b: str, tol: float = 1e-11,
+                   max_steps: int = 2000) -> Absorbed:
     """Residualize ``values`` on A and B dummies (with an intercept absorbed); eager.
 
-    When B has at most ``SMALL_FACTOR`` levels the effects are solved exactly
-    (see :func:`_solve_small_b`); otherwise by alternating projections.
+    All values are solved together, each with its own step lengths, until
+    every residual of the system is below ``tol`` times its start.  Raises
+    ``ArithmeticError`` if that takes more than ``max_steps`` steps.
     """
-    cells = df.groupBy(a, b).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(v).alias(f"_s_{v}") for v in values]
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    tot_a = cells.groupBy(a).agg(F.sum("_n").alias("_na"), *[F.sum(f"_s_{v}").alias(f"_sa_{v}") for v in values])
+    cells = _checkpoint(df.groupBy(a, b).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(v).alias(f"_s_{v}") for v in values]))
+    tot_a = _checkpoint(cells.groupBy(a).agg(
+        F.sum("_n").alias("_na"), *[F.sum(f"_s_{v}").alias(f"_sa_{v}") for v in values]))
     tot_b = cells.groupBy(b).agg(F.sum("_n").alias("_nb"), *[F.sum(f"_s_{v}").alias(f"_sb_{v}") for v in values])
-    tot_a = _checkpoint(tot_a)
-    tot_b = _checkpoint(tot_b)
-    small = tot_b.select(b).limit(SMALL_FACTOR + 1).collect()
-    if len(small) <= SMALL_FACTOR:
-        return _solve_small_b(df, values, a, b, cells, tot_a, tot_b, sorted(r[0] for r in small))
-    gam = tot_b.select(b, *[F.lit(0.0).alias(f"_g_{v}") for v in values])
-    scale = max(1.0, max(abs(x or 0.0) for x in cells.agg(
-        *[F.max(F.abs(F.col(f"_s_{v}") / F.col("_n"))) for v in values]).first()))
-    sweeps = 0
-    for sweeps in range(1, max_sweeps + 1):
-        alp = cells.join(gam, b).groupBy(a).agg(
-            *[F.sum(F.col("_n") * F.col(f"_g_{v}")).alias(f"_t_{v}") for v in values]
-        ).join(tot_a, a).select(
-            a, *[((F.col(f"_sa_{v}") - F.col(f"_t_{v}")) / F.col("_na")).alias(f"_a_{v}") for v in values]
-        )
-        new_g = cells.join(alp, a).groupBy(b).agg(
-            *[F.sum(F.col("_n") * F.col(f"_a_{v}")).alias(f"_t_{v}") for v in values]
-        ).join(tot_b, b).select(
-            b, *[((F.col(f"_sb_{v}") - F.col(f"_t_{v}")) / F.col("_nb")).alias(f"_g_{v}") for v in values]
-        )
-        if sweeps % checkpoint_every == 0:
-            new_g = _checkpoint(new_g)
-        if sweeps % check_every != 0:
-            gam = new_g
-            continue
-        new_g = new_g.persist(StorageLevel.MEMORY_AND_DISK)
-        diff = new_g.join(gam.select(b, *[F.col(f"_g_{v}").alias(f"_o_{v}") for v in values]), b).agg(
-            F.max(F.greatest(*[F.abs(F.col(f"_g_{v}") - F.col(f"_o_{v}")) for v in values], F.lit(0.0)))
-        ).first()[0] or 0.0
-        gam = new_g
-        if diff <= tol * scale:
-            break
-    alp = _checkpoint(alp)
-    gam = _checkpoint(gam)
+
+    def to_a(vector: DataFrame, column: str) -> DataFrame:
+        """N_A^-1 C times a vector over B."""
+        return cells.join(vector, b).groupBy(a).agg(
+            *[(F.sum(F.col("_n") * F.col(f"{column}_{v}")) / F.sum("_n")).alias(f"_m_{v}") for v in values])
+
+    def to_b(vector: DataFrame) -> DataFrame:
+        """C' times a vector over A."""
+        return cells.join(vector, a).groupBy(b).agg(
+            *[F.sum(F.col("_n") * F.col(f"_m_{v}")).alias(f"_q_{v}") for v in values])
+
+    def dots(table: DataFrame, left: str, right: str) -> dict[str, float]:
+        r = table.agg(*[F.sum(F.col(f"{left}_{v}") * F.col(f"{right}_{v}")).alias(v) for v in values]).first()
+        return {v: r[v] or 0.0 for v in values}
+
+    means = tot_a.select(a, *[(F.col(f"_sa_{v}") / F.col("_na")).alias(f"_m_{v}") for v in values])
+    right = tot_b.join(to_b(means), b)
+    # solution g, residual r, preconditioned residual z = r / n_b and direction p of each value
+    state = right.select(b, "_nb", *[F.lit(0.0).alias(f"_g_{v}") for v in values],
+                         *[(F.col(f"_sb_{v}") - F.col(f"_q_{v}")).alias(f"_r_{v}") for v in values])
+    state = _checkpoint(state.select("*", *[(F.col(f"_r_{v}") / F.col("_nb")).alias(f"_z_{v}") for v in values],
+                                     *[(F.col(f"_r_{v}") / F.col("_nb")).alias(f"_p_{v}") for v in values]))
+    size = dots(state, "_r", "_z")
+    # a value that its A means explain starts with nothing but rounding errors
+    scale = cells.agg(*[F.sum(F.col(f"_s_{v}") * F.col(f"_s_{v}") / F.col("_n")).alias(v) for v in values]).first()
+    goal = {v: max(tol**2 * size[v], 1e-28 * (scale[v] or 0.0)) for v in values}
+    steps = 0
+    while any(size[v] > goal[v] for v in values):
+        steps += 1
+        if steps > max_steps:
+            raise ArithmeticError(f"the effects of {a} and {b} did not converge in {max_steps} steps")
+        product = state.join(to_b(to_a(state.select(b, *[f"_p_{v}" for v in values]), "_p")), b)
+        product = _checkpoint(product.withColumns(
+            {f"_q_{v}": F.col("_nb") * F.col(f"_p_{v}") - F.col(f"_q_{v}") for v in values}))
+        curve = dots(product, "_p", "_q")
+        length = {v: size[v] / curve[v] if size[v] > goal[v] and curve[v] > 0 else 0.0 for v in values}
+        moved = product.withColumns(
+            {f"_g_{v}": F.col(f"_g_{v}") + length[v] * F.col(f"_p_{v}") for v in values}
+            | {f"_r_{v}": F.col(f"_r_{v}") - length[v] * F.col(f"_q_{v}") for v in values}
+        ).withColumns({f"_z_{v}": F.col(f"_r_{v}") / F.col("_nb") for v in values})
+        new = dots(moved, "_r", "_z")
+        state = moved.withColumns({f"_p_{v}": F.col(f"_z_{v}") + (new[v] / size[v] if size[v] else 0.0) * F.col(f"_p_{v}")
+                                   for v in values}).drop(*[f"_q_{v}" for v in values])
+        size = new
+    gam = _checkpoint(state.select(b, *[f"_g_{v}" for v in values]))
+    alp = _checkpoint(tot_a.join(to_a(gam, "_g"), a).select(
+        a, *[(F.col(f"_sa_{v}") / F.col("_na") - F.col(f"_m_{v}")).alias(f"_a_{v}") for v in values]))
     rows = df.join(alp, a).join(gam, b)
     rows = rows.withColumns(
         {f"{v}_r": F.col(v) - F.col(f"_a_{v}") - F.col(f"_g_{v}") for v in values}
     ).drop(*[f"_a_{v}" for v in values], *[f"_g_{v}" for v in values])
-    n_a = tot_a.count()
-    n_b = tot_b.count()
-    comps = connected_components(cells, a, b)
-    cells.unpersist()
-    return Absorbed(rows, n_a, n_b, comps, sweeps)
+    return Absorbed(rows, tot_a.count(), gam.count(), connected_components(cells, a, b), steps)

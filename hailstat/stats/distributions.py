@@ -7,6 +7,7 @@ regularized incomplete beta function, evaluated by its continued fraction
 
 from __future__ import annotations
 
+import itertools
 import math
 
 # Two-sided 95% normal critical value.
@@ -26,7 +27,9 @@ def norm_two_sided_p(z: float) -> float:
 def _beta_continued_fraction(a: float, b: float, x: float) -> float:
     tiny = 1e-300
     f, c, d = 1.0, 1.0, 0.0
-    for i in range(0, 2000):
+    for i in itertools.count():
+        if i > 10**7:
+            raise ArithmeticError(f"the incomplete beta function does not converge at a={a}, b={b}, x={x}")
         m = i // 2
         if i == 0:
             num = 1.0
@@ -45,16 +48,26 @@ def _beta_continued_fraction(a: float, b: float, x: float) -> float:
     return f - 1.0
 
 
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b)."""
+def _log_gamma_step(a: float, b: float) -> float:
+    """log Γ(a + b) − log Γ(a); for large a from Stirling's series, whose terms cancel before they are rounded."""
+    if a < 100.0:
+        return math.lgamma(a + b) - math.lgamma(a)
+    c = a + b
+    series = (1 / c - 1 / a) / 12 - (1 / c**3 - 1 / a**3) / 360 + (1 / c**5 - 1 / a**5) / 1260
+    return (a - 0.5) * math.log1p(b / a) + b * math.log(c) - b + series
+
+
+def betainc(a: float, b: float, x: float, rest: float | None = None) -> float:
+    """Regularized incomplete beta I_x(a, b); give ``rest``, which is 1 - x, where x is too close to 1 to tell."""
+    rest = 1.0 - x if rest is None else rest
     if x <= 0.0:
         return 0.0
-    if x >= 1.0:
+    if rest <= 0.0:
         return 1.0
-    log_front = a * math.log(x) + b * math.log1p(-x) + math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
+    log_front = a * (math.log(x) if x < 0.5 else math.log1p(-rest)) + b * math.log(rest) + _log_gamma_step(max(a, b), min(a, b)) - math.lgamma(min(a, b))
     if x < (a + 1.0) / (a + b + 2.0):
         return math.exp(log_front) * _beta_continued_fraction(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_continued_fraction(b, a, 1.0 - x) / b
+    return 1.0 - math.exp(log_front) * _beta_continued_fraction(b, a, rest) / b
 
 
 def t_two_sided_p(t: float, df: float) -> float:
@@ -63,7 +76,9 @@ def t_two_sided_p(t: float, df: float) -> float:
         return float("nan")
     if math.isinf(t):
         return 0.0
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+    if df > 1e7:  # the normal tail at the matching point, whose error is of the order 1 / df**2
+        return norm_two_sided_p(t * (1.0 - 0.25 / df) / math.sqrt(1.0 + t * t / (2.0 * df)))
+    return betainc(df / 2.0, 0.5, df / (df + t * t), t * t / (df + t * t))
 
 
 def t_cdf(t: float, df: float) -> float:
@@ -99,4 +114,4 @@ def f_sf(f: float, d1: float, d2: float) -> float:
         return float("nan")
     if f <= 0:
         return 1.0
-    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f), d1 * f / (d2 + d1 * f))

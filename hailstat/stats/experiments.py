@@ -39,14 +39,22 @@ def arm_moments(df: DataFrame, outcome: str, arm: str) -> ArmMoments:
     if 0 not in rows or 1 not in rows:
         raise ValueError("both arms need at least one row")
     a, b = rows[1], rows[0]
-    return ArmMoments(a["n"], b["n"], a["m"], b["m"], a["v"] or float("nan"), b["v"] or float("nan"))
+    variance = lambda r: float("nan") if r["v"] is None else r["v"]  # one row has none; equal rows have 0
+    return ArmMoments(a["n"], b["n"], a["m"], b["m"], variance(a), variance(b))
+
+
+def _ratio(effect: float, error: float) -> float:
+    """effect / error; without any error the effect is certain, and 0 / 0 says nothing."""
+    if error == 0:
+        return math.copysign(math.inf, effect) if effect else float("nan")
+    return effect / error
 
 
 def ate_hc3(m: ArmMoments) -> dict:
     """Difference in means with its HC3 error, normal p-value and 95% interval."""
     ate = m.m1 - m.m0
-    se = math.sqrt(m.v1 / (m.n1 - 1) + m.v0 / (m.n0 - 1))
-    z = ate / se
+    se = math.sqrt(m.v1 / (m.n1 - 1) + m.v0 / (m.n0 - 1)) if min(m.n1, m.n0) > 1 else float("nan")
+    z = _ratio(ate, se)
     return {"ate": ate, "se": se, "ci_low": ate - Z_975 * se, "ci_high": ate + Z_975 * se,
             "p_value": norm_two_sided_p(z)}
 
@@ -54,6 +62,9 @@ def ate_hc3(m: ArmMoments) -> dict:
 def welch(m: ArmMoments) -> dict:
     """Welch's unequal-variance t-test (treated minus control)."""
     a1, a0 = m.v1 / m.n1, m.v0 / m.n0
-    t = (m.m1 - m.m0) / math.sqrt(a1 + a0)
-    df = (a1 + a0) ** 2 / (a1 * a1 / (m.n1 - 1) + a0 * a0 / (m.n0 - 1))
+    t = _ratio(m.m1 - m.m0, math.sqrt(a1 + a0))
+    if a1 + a0 == 0 or math.isnan(a1 + a0):  # the degrees of freedom of a mixture of nothing: the pooled ones
+        df = float(m.n1 + m.n0 - 2)
+    else:
+        df = (a1 + a0) ** 2 / (a1 * a1 / (m.n1 - 1) + a0 * a0 / (m.n0 - 1))
     return {"t_stat": t, "df": df, "p_value": t_two_sided_p(t, df)}

@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstat.functions.normal import normal_cdf, normal_pdf
+from hailstat.functions.normal import normal_cdf, normal_hazard, normal_log_cdf
 from hailstat.stats.design import Design, build_design, check_known_levels, complete_cases, required_columns
 from hailstat.stats.distributions import norm_two_sided_p
 from hailstat.stats.linalg import pinv_with_rank
@@ -58,11 +58,16 @@ class BinaryFit:
         return out
 
     def probability(self, df: DataFrame, name: str = "p") -> DataFrame:
-        """Score rows with the stored coding; fails on a factor level unseen at fit time."""
+        """Score rows with the stored coding; fails on a factor level unseen at fit time.
+
+        A row whose factor is NULL gets a NULL probability.
+        """
         check_known_levels(df, self.design)
         proj = df.withColumns({_x(i): e for i, e in enumerate(self.design.exprs)})
         eta = linear_predictor(self.beta, len(self.names))
         p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta)) if self.link == "logit" else normal_cdf(eta)
+        for factor in self.design.levels:
+            p = F.when(F.col(factor).isNotNull(), p)
         return proj.withColumn(name, p).drop(*[_x(i) for i in range(len(self.names))])
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -83,14 +88,12 @@ def _step_terms(link: str, information: str, eta: Column) -> tuple[Column, Colum
         return y - p, p * (F.lit(1.0) - p), y * eta - _softplus(eta)
     if link == "probit":
         q = F.lit(2.0) * y - F.lit(1.0)
-        cdf_q = normal_cdf(q * eta)
-        lam = q * normal_pdf(eta) / cdf_q
+        lam = q * normal_hazard(q * eta)
         if information == "observed":
             weight = lam * (lam + eta)
         else:
-            cdf = normal_cdf(eta)
-            weight = normal_pdf(eta) * normal_pdf(eta) / (cdf * (F.lit(1.0) - cdf))
-        return lam, weight, F.log(cdf_q)
+            weight = normal_hazard(eta) * normal_hazard(-eta)
+        return lam, weight, normal_log_cdf(q * eta)
     raise ValueError(f"unknown link {link!r}")
 
 

@@ -184,10 +184,19 @@ class LinearFit:
         return float(b @ vinv @ b) / r, r
 
     def predictions(self, df: DataFrame, fitted: str = "fitted") -> DataFrame:
-        """``df`` plus the fitted value x'β (the design is re-projected with the stored coding)."""
+        """``df`` plus the fitted value x'β (the design is re-projected with the stored coding).
+
+        Fails on a factor level unseen at fit time, which has no coefficient; a NULL factor gives NULL.
+        """
+        from hailstat.stats.design import check_known_levels
+
+        check_known_levels(df, self.design)
         exprs = self.design.exprs
         proj = df.withColumns({_x(i): e for i, e in enumerate(exprs)})
-        out = proj.withColumn(fitted, linear_predictor(self.beta, len(exprs)))
+        value = linear_predictor(self.beta, len(exprs))
+        for factor in self.design.levels:
+            value = F.when(F.col(factor).isNotNull(), value)
+        out = proj.withColumn(fitted, value)
         return out.drop(*[_x(i) for i in range(len(exprs))])
 
 

@@ -134,7 +134,7 @@ def driver_daily_earnings(spark: SparkSession, feed: str, schema: StructType, ta
 
 def watermark_window_counts(spark: SparkSession, feed: str, schema: StructType, out: str, checkpoint: str,
                             watermark: str = "2 hours") -> DataFrame:
-    """Hourly ride counts per city, finalized when the event-time watermark passes the hour.
+    """Hourly counts of distinct rides per city, finalized when the event-time watermark passes the hour.
 
     Rides arriving after the watermark (max pickup seen minus ``watermark``)
     has passed their hour are dropped; windows still open at the end of the
@@ -142,7 +142,9 @@ def watermark_window_counts(spark: SparkSession, feed: str, schema: StructType,
     """
     rows = read_feed(spark, feed, schema).where(F.col("city").isNotNull()) \
         .withColumn("event_time", F.col("pickup_at").cast("timestamp"))
-    counts = rows.withWatermark("event_time", watermark).groupBy(
+    # repeats and corrections keep their pickup time, so the state of seen rides expires with the watermark
+    rides = rows.withWatermark("event_time", watermark).dropDuplicates(["ride_id", "event_time"])
+    counts = rides.groupBy(
         "city", F.window("event_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("n_rides"))
 
     def sink(batch: DataFrame, epoch: int) -> None:
