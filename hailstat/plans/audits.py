@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailstat.functions.calendar import month_start
 from hailstat.plans.common import CURRENT_RIDES_SQL, load_current_rides
 from hailstat.plans.ride_reshape import FARE_CAP_START
 from hailstat.session import scratch_path
 from hailstat.sources.tables import read_table
 from hailstat.stats.absorb import absorb_two_way
 from hailstat.stats.design import factor
-from hailstat.stats.distributions import Z_975, norm_two_sided_p
+from hailstat.stats.distributions import Z_975, chi2_sf, norm_two_sided_p
+from hailstat.stats.linalg import pinv_with_rank
 from hailstat.stats.ols import ols
 
 # Zones at or above this minority share count as high-minority.
@@ -139,3 +143,59 @@ def zone_did_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(beta, se, z, norm_two_sided_p(z), n, g)],
                                  "did_coef double, se double, z double, p_value double, n_obs bigint, n_clusters bigint")
 
+
+def zone_month_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number, sum of fares and fare_cap membership per pickup zone and month of current rides."""
+    zones = F.broadcast(read_table(spark, data_dir, "zones").select(F.col("zone_id").alias("zone")).distinct())
+    capped = F.broadcast(read_table(spark, data_dir, "zone_programs").where("program = 'fare_cap'").select(
+        F.col("zone_id").alias("zone")).distinct().withColumn("treated", F.lit(True)))
+    rides = load_current_rides(spark, data_dir).where("fare_usd IS NOT NULL AND pickup_at IS NOT NULL")
+    cells = rides.groupBy(F.col("pickup_zone").alias("zone"), month_start("pickup_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("fare_usd").alias("fares"))
+    return cells.join(zones, "zone", "left_semi").join(capped, "zone", "left").select(
+        "zone", "month", "n", "fares", F.coalesce("treated", F.lit(False)).alias("treated"))
+
+
+def fare_cap_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect of the fare_cap program in each month against the last one before it began.
+
+    fare ~ C(zone) + C(month) + treated x month, errors clustered by zone, and
+    a joint test that the months before the start show no effect.  Every
+    regressor is constant within a zone and month, so their counts and fare
+    sums determine the whole fit: at most one row per zone and month, however
+    many rides there are.
+    """
+    cells = sorted(zone_month_fares(spark, data_dir).collect(), key=lambda r: (r["month"], r["zone"]))
+    start = date.fromisoformat(FARE_CAP_START[:10])
+    months = sorted({r["month"] for r in cells})
+    zones = {z: i for i, z in enumerate(sorted({r["zone"] for r in cells}))}
+    base = max((m for m in months if m < start), default=None)
+    if base is None:
+        raise ValueError("no rides before the program began")
+    effects = [m for m in months if m != base]
+    k = len(effects)
+    x = np.zeros((len(cells), k + len(months) + len(zones)))
+    for i, r in enumerate(cells):
+        if r["treated"] and r["month"] != base:
+            x[i, effects.index(r["month"])] = 1.0
+        x[i, k + months.index(r["month"])] = 1.0
+        x[i, k + len(months) + zones[r["zone"]]] = 1.0
+    count, fares = (np.array([r[c] for r in cells], float) for c in ("n", "fares"))
+    bread, rank = pinv_with_rank(x.T @ (count[:, None] * x))
+    beta = bread @ (x.T @ fares)
+    scores = np.zeros((len(zones), x.shape[1]))
+    np.add.at(scores, [zones[r["zone"]] for r in cells], x * (fares - count * (x @ beta))[:, None])
+    n, g = count.sum(), len(zones)
+    cov = g / (g - 1.0) * (n - 1.0) / (n - rank) * bread @ (scores.T @ scores) @ bread
+    before = [i for i, m in enumerate(effects) if m < base]
+    chi2 = p = None
+    if before:
+        chi2 = float(beta[before] @ np.linalg.solve(cov[np.ix_(before, before)], beta[before]))
+        p = chi2_sf(chi2, len(before))
+    rows = [(base, 0.0, None, None, None, chi2, p)]
+    for i, month in enumerate(effects):
+        b, se = float(beta[i]), math.sqrt(cov[i, i])
+        rows.append((month, b, se, b - Z_975 * se, b + Z_975 * se, chi2, p))
+    return spark.createDataFrame(sorted(rows, key=lambda r: r[0]),
+                                 "month date, coef double, se double, ci_low double, ci_high double, "
+                                 "pretrend_chi2 double, pretrend_p double")

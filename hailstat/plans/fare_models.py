@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from hailstat.operators.ranking import global_row_index
 from hailstat.plans.common import CURRENT_RIDES_SQL, STANDARD_CITY_SQL, load_current_rides, with_standard_city
+from hailstat.stats.absorb import absorb_two_way, clustered_slope, drop_singletons
 from hailstat.stats.design import complete_cases, factor, interact
-from hailstat.stats.distributions import f_sf, t_ppf
+from hailstat.stats.distributions import Z_975, f_sf
 from hailstat.stats.ols import coefficient_frame, linear_predictor, ols, project
 
 # The fare model: fare on distance, duration and city.
@@ -137,22 +138,7 @@ def fare_predict_intervals(spark: SparkSession, data_dir: str, grid=(3.0, 5.0, 1
     """Predicted fare with 95% confidence and prediction intervals at the grid distances."""
     rides = complete_cases(load_current_rides(spark, data_dir), ["fare_usd", "distance_mi"])
     fit = ols(rides, "fare_usd", ["distance_mi"])
-    q = t_ppf(0.975, fit.df_resid)
-    b0, b1 = float(fit.beta[0]), float(fit.beta[1])
-    v = fit.cov
-    points = spark.createDataFrame([(float(x),) for x in grid], "distance_mi double")
-    x = F.col("distance_mi")
-    mean = F.lit(b0) + F.lit(b1) * x
-    var = F.lit(float(v[0, 0])) + F.lit(2.0 * float(v[0, 1])) * x + F.lit(float(v[1, 1])) * x * x
-    out = points.withColumns({"mean": mean, "mean_se": F.sqrt(var),
-                              "_obs_se": F.sqrt(var + F.lit(float(fit.s2)))})
-    return out.select(
-        "distance_mi", "mean", "mean_se",
-        (F.col("mean") - F.lit(q) * F.col("mean_se")).alias("mean_ci_lower"),
-        (F.col("mean") + F.lit(q) * F.col("mean_se")).alias("mean_ci_upper"),
-        (F.col("mean") - F.lit(q) * F.col("_obs_se")).alias("obs_ci_lower"),
-        (F.col("mean") + F.lit(q) * F.col("_obs_se")).alias("obs_ci_upper"),
-    )
+    return fit.prediction_intervals(spark.createDataFrame([(float(x),) for x in grid], "distance_mi double"))
 
 
 def per_city_fare_ols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,8 +183,6 @@ def fare_fixed_effects_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     follows by Frisch-Waugh-Lovell.  The residual degrees of freedom use the
     rank of the dummy block, drivers + cities − connected components.
     """
-    from hailstat.stats.absorb import absorb_two_way
-
     rows = fare_model_rows(spark, data_dir, ("fare_usd", "distance_mi")).select("driver_id", "city", "fare_usd",
                                                                                  "distance_mi")
     ab = absorb_two_way(rows, ["fare_usd", "distance_mi"], "driver_id", "city")
@@ -216,29 +200,58 @@ def fare_fixed_effects_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "coef double, se double, n_obs bigint, n_drivers bigint")
 
 
-def fare_panel_absorbed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """fare on distance with driver and exact pickup-time effects absorbed, clustered by driver.
+def fare_fixed_effects_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """fare ~ 1 + distance + C(driver) + C(city): the distance slope with errors clustered by driver."""
+    rows = fare_model_rows(spark, data_dir, ("fare_usd", "distance_mi")).select(
+        "driver_id", "city", "fare_usd", "distance_mi")
+    ab = absorb_two_way(rows, ["fare_usd", "distance_mi"], "driver_id", "city")
+    slope = clustered_slope(ab.rows, "fare_usd", "distance_mi", "driver_id")
+    rank = 1 + ab.n_a + ab.n_b - ab.components
+    g, n = slope.n_clusters, slope.n_obs
+    se = slope.se * math.sqrt(g / (g - 1.0) * (n - 1.0) / (n - rank))
+    return spark.createDataFrame(
+        [(slope.coef, se, slope.coef / se, slope.coef - Z_975 * se, slope.coef + Z_975 * se, n, g)],
+        "coef double, se double, z double, ci_low double, ci_high double, n_obs bigint, n_clusters bigint")
+
 
-    Rows whose driver or pickup time occurs once are absorbed exactly by
-    their own dummy, so they are dropped (repeatedly) before the alternating
-    projections; they still count in n_obs, n_drivers, n_times and G.
+def _panel(rows: DataFrame, period: str) -> tuple[float, float]:
+    """Distance slope and driver-clustered error with driver and ``period`` effects absorbed.
+
+    Rows whose driver or period occurs once are absorbed exactly by their own
+    dummy, so they are dropped (repeatedly) first; their drivers still count
+    as clusters.
     """
-    from hailstat.stats.absorb import absorb_two_way, drop_singletons
+    core = drop_singletons(rows, "driver_id", period)
+    ab = absorb_two_way(core, ["fare_usd", "distance_mi"], "driver_id", period, count_components=False)
+    slope = clustered_slope(ab.rows, "fare_usd", "distance_mi", "driver_id")
+    g = rows.select("driver_id").distinct().count()
+    return slope.coef, slope.se * math.sqrt(g / (g - 1.0))
+
 
+def fare_panel_absorbed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """fare on distance with driver and exact pickup-time effects absorbed, clustered by driver."""
     rows = complete_cases(load_current_rides(spark, data_dir), ["fare_usd", "distance_mi"]).select(
         "driver_id", "pickup_at", "fare_usd", "distance_mi")
+    coef, se = _panel(rows, "pickup_at")
     counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("driver_id").alias("d"),
                       F.count_distinct("pickup_at").alias("t")).first()
-    core = drop_singletons(rows, "driver_id", "pickup_at")
-    ab = absorb_two_way(core, ["fare_usd", "distance_mi"], "driver_id", "pickup_at")
-    r = ab.rows
-    s = r.agg(F.sum(F.col("distance_mi_r") * F.col("fare_usd_r")).alias("xy"),
-              F.sum(F.col("distance_mi_r") * F.col("distance_mi_r")).alias("xx")).first()
-    beta = s["xy"] / s["xx"]
-    e = F.col("fare_usd_r") - F.lit(beta) * F.col("distance_mi_r")
-    uu = r.groupBy("driver_id").agg(F.sum(F.col("distance_mi_r") * e).alias("u")).agg(
-        F.sum(F.col("u") * F.col("u"))).first()[0]
-    g = int(counts["d"])
-    se = math.sqrt(g / (g - 1.0) * uu) / s["xx"]
-    return spark.createDataFrame([(beta, se, int(counts["n"]), g, int(counts["t"]))],
+    return spark.createDataFrame([(coef, se, counts["n"], counts["d"], counts["t"])],
                                  "coef double, se double, n_obs bigint, n_drivers bigint, n_times bigint")
+
+
+def panel_absorbed_period(spark: SparkSession, data_dir: str, period: str = "hour") -> DataFrame:
+    """fare on distance with driver and calendar-period effects absorbed, clustered by driver.
+
+    ``period`` is a unit of ``date_trunc``.  Whole hours hold many rides each,
+    where exact pickup times hold hardly any.
+    """
+    rows = complete_cases(load_current_rides(spark, data_dir), ["fare_usd", "distance_mi"]).select(
+        "driver_id", F.date_trunc(period, "pickup_at").alias("period"), "fare_usd", "distance_mi")
+    coef, se = _panel(rows, "period")
+    periods = rows.groupBy("period").agg(F.count(F.lit(1)).alias("n")).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("periods"), F.count_if(F.col("n") == 1).alias("single")).first()
+    drivers = rows.select("driver_id").distinct().count()
+    return spark.createDataFrame(
+        [(coef, se, coef - Z_975 * se, coef + Z_975 * se, periods["n"], drivers, periods["periods"], periods["single"])],
+        "coef double, se double, ci_low double, ci_high double, n_obs bigint, n_drivers bigint, n_periods bigint, "
+        "n_single_periods bigint")

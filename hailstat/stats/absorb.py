@@ -18,6 +18,7 @@ propagation over the same cell table.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -49,7 +50,7 @@ class Absorbed:
     rows: DataFrame          # input rows plus residualized value columns "<v>_r"
     n_a: int
     n_b: int
-    components: int
+    components: int | None   # of the level graph, if counted
     sweeps: int
 
 
@@ -68,7 +69,7 @@ def connected_components(cells: DataFrame, a: str, b: str) -> int:
 
 
 def absorb_two_way(df: DataFrame, values: list[str], a: str, b: str, tol: float = 1e-11,
-                   max_steps: int = 2000) -> Absorbed:
+                   max_steps: int = 2000, count_components: bool = True) -> Absorbed:
     """Residualize ``values`` on A and B dummies (with an intercept absorbed); eager.
 
     All values are solved together, each with its own step lengths, until
@@ -131,4 +132,26 @@ def absorb_two_way(df: DataFrame, values: list[str], a: str, b: str, tol: float
     rows = rows.withColumns(
         {f"{v}_r": F.col(v) - F.col(f"_a_{v}") - F.col(f"_g_{v}") for v in values}
     ).drop(*[f"_a_{v}" for v in values], *[f"_g_{v}" for v in values])
-    return Absorbed(rows, tot_a.count(), gam.count(), connected_components(cells, a, b), steps)
+    return Absorbed(rows, tot_a.count(), gam.count(),
+                    connected_components(cells, a, b) if count_components else None, steps)
+
+
+@dataclass
+class ClusteredSlope:
+    coef: float
+    se: float                # without a small-sample factor
+    n_obs: int
+    n_clusters: int
+
+
+def clustered_slope(rows: DataFrame, y: str, x: str, cluster: str) -> ClusteredSlope:
+    """Slope of residualized ``y`` on residualized ``x`` ("<name>_r") with clustered error."""
+    xr, yr = F.col(f"{x}_r"), F.col(f"{y}_r")
+    # per cluster, sum of x e = sum of x y - slope * sum of x x: one pass over the rows
+    sums = _checkpoint(rows.groupBy(cluster).agg(
+        F.sum(xr * yr).alias("xy"), F.sum(xr * xr).alias("xx"), F.count(F.lit(1)).alias("n")))
+    total = sums.agg(F.sum("xy").alias("xy"), F.sum("xx").alias("xx"), F.sum("n").alias("n"),
+                     F.count(F.lit(1)).alias("g")).first()
+    coef = total["xy"] / total["xx"]
+    u = F.col("xy") - F.lit(coef) * F.col("xx")
+    return ClusteredSlope(coef, math.sqrt(sums.agg(F.sum(u * u)).first()[0]) / total["xx"], total["n"], total["g"])

@@ -115,3 +115,15 @@ def f_sf(f: float, d1: float, d2: float) -> float:
     if f <= 0:
         return 1.0
     return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f), d1 * f / (d2 + d1 * f))
+
+
+def chi2_sf(x: float, df: int) -> float:
+    """Upper tail P(X >= x) of the chi-square distribution with ``df`` whole degrees of freedom."""
+    half = x / 2.0
+    if half <= 0.0:
+        return 1.0
+    a, tail = (1.0, math.exp(-half)) if df % 2 == 0 else (0.5, math.erfc(math.sqrt(half)))
+    while a < df / 2.0:  # one more pair of degrees of freedom adds one term
+        tail += math.exp(a * math.log(half) - half - math.lgamma(a + 1.0))
+        a += 1.0
+    return min(1.0, tail)

@@ -199,6 +199,25 @@ class LinearFit:
         out = proj.withColumn(fitted, value)
         return out.drop(*[_x(i) for i in range(len(exprs))])
 
+    def prediction_intervals(self, df: DataFrame, q: float = 0.975) -> DataFrame:
+        """``df`` plus the mean, its error, and the confidence and prediction intervals of each row.
+
+        Needs the classical covariance.  Unseen and NULL levels are treated as in :meth:`predictions`.
+        """
+        k = len(self.design.exprs)
+        columns = {_x(i): e for i, e in enumerate(self.design.exprs)}
+        rows = self.predictions(df, "mean").withColumns(columns)
+        spread = F.when(F.col("mean").isNotNull(), F.greatest(quadratic_form(self.cov, k), F.lit(0.0)))
+        rows = rows.withColumn("_spread", spread)
+        width = F.lit(t_ppf(q, self.df_resid))
+        mean_se, obs_se = F.sqrt("_spread"), F.sqrt(F.col("_spread") + F.lit(float(self.s2)))
+        return rows.select(
+            *df.columns, "mean", mean_se.alias("mean_se"),
+            (F.col("mean") - width * mean_se).alias("mean_ci_lower"),
+            (F.col("mean") + width * mean_se).alias("mean_ci_upper"),
+            (F.col("mean") - width * obs_se).alias("obs_ci_lower"),
+            (F.col("mean") + width * obs_se).alias("obs_ci_upper"))
+
 
 def project(df: DataFrame, y: str | Column, design: Design, keep: list[str] = ()) -> DataFrame:
     ycol = F.col(y) if isinstance(y, str) else y
