@@ -9,14 +9,16 @@ all its pairs from being shared; the prefix ends when the classes together
 exceed the differences that the threshold allows.)
 
 Equal sets are one class from the start.  Among the sets that share an index
-entry, each is first compared with the entry's most typical one; then only
-sets that are still in another component than that one are compared with the
-rest.  So a large group of near copies costs about one comparison a member,
-and no link between different components is missed.
+entry, each is first compared with the entry's most typical one.  Where this
+leaves sets of an entry in different components, they are joined by the
+differences from the typical set that they have in common.  So a large group
+of near copies costs about one comparison a member, and no link between
+different components is missed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -205,10 +207,9 @@ def _may_match(n_a: Column, place_a: Column, n_b: Column, place_b: Column, perce
     return (place_a <= n_a - overlap) & (place_b <= n_b - overlap)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
-    """Of the candidate pairs (a, b) of set keys, those whose sets are similar enough."""
-    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("gram")).distinct().withColumn("n", F.lit(1).cast("long"))
+def _sets(keys: DataFrame, docs: DataFrame, text: str, size: int) -> DataFrame:
+    """(key, grams) of the sets whose key is in the column ``gram`` of ``keys``, and of a few others."""
+    wanted = keys.distinct().withColumn("n", F.lit(1).cast("long"))
     chosen = docs.sparkSession.sparkContext.broadcast(build_filter(wanted, prune=False))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,10 +227,63 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str, size: int, percent:
                                       pa.list_(pa.int64()))})
 
     sets = docs.select(F.col(f"`{text}`").cast("string")).mapInArrow(fetch, "key long, grams array<long>")
-    sets = sets.groupBy("key").agg(F.first("grams").alias("grams"))  # both joins read the same shuffle
-    joined = pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
-    common = F.size(F.array_intersect("grams_a", "grams_b"))
-    return joined.where(100 * common >= percent * (F.size("grams_a") + F.size("grams_b") - common)).select("a", "b")
+    return sets.groupBy("key").agg(F.first("grams").alias("grams"))
+
+
+def _similar(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    return 100 * common >= percent * (n_a + n_b - common)
+
+
+def _with_sets(pairs: DataFrame, docs: DataFrame, text: str, size: int) -> DataFrame:
+    """The pairs (a, b) of set keys with their sets, ``grams_a`` and ``grams_b``."""
+    sets = _sets(pairs.select(F.explode(F.array("a", "b")).alias("gram")), docs, text, size)
+    return pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")  # one shuffle, read twice
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
+    """Of the candidate pairs (a, b) of set keys, those whose sets are similar enough."""
+    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    return _with_sets(pairs, docs, text, size).where(_similar(
+        F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a"), F.size("grams_b"), percent)).select("a", "b")
+
+
+def _links_by_differences(pairs: DataFrame, docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
+    """Links (a, b) among the sets ``a`` that share a typical set ``b``, and with it; ``own`` is a's component.
+
+    Each set is described by its differences from the typical set.  A set that
+    is not similar to the typical one is similar to another only if the two
+    have some of these differences in common, so prefixes of the differences
+    are joined: what a set adds first, as that is rarer than what it lacks.
+    Copies with edits of their own never meet, however many there are.
+    """
+    sets = _with_sets(pairs, docs, text, size)
+    differences = stored(sets.select(
+        F.col("b").alias("hub"), F.col("a").alias("key"), "own", F.size("grams_a").alias("n"),
+        F.size("grams_b").alias("n_hub"), F.size(F.array_except("grams_a", "grams_b")).alias("added"),
+        F.concat(F.array_except("grams_a", "grams_b"), F.array_except("grams_b", "grams_a")).alias("parts")),
+        "differences")
+    n, added = F.col("n"), F.col("added")
+    to_hub = differences.where(_similar(n - added, n, F.col("n_hub"), percent)).select(
+        F.col("key").alias("a"), F.col("hub").alias("b"))
+
+    most = F.floor(n * (100 - percent) / percent + 1e-9).cast("int")  # differences between it and any similar set
+    prefixes = differences.select("hub", "key", "own", "n", F.size("parts").alias("size"), F.posexplode(
+        F.slice("parts", F.lit(1), most + 1)).alias("place", "part"))
+    one, two = (prefixes.select("hub", "part", *[F.col(c).alias(f"{c}_{side}") for c in (
+        "key", "own", "n", "size", "place")]) for side in "ab")
+    both = F.col("n_a") + F.col("n_b")
+    allowed = both - 2 * F.ceil(both * percent / (100 + percent) - 1e-9)
+    shared = F.col("size_a") + F.col("size_b") - allowed  # twice the differences that they must share
+    met = one.join(two, ["hub", "part"]).where(
+        (F.col("key_a") < F.col("key_b")) & (F.col("own_a") != F.col("own_b"))
+        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        & (2 * (F.col("size_a") - F.col("place_a")) >= shared) & (2 * (F.col("size_b") - F.col("place_b")) >= shared))
+    met = met.groupBy("key_a", "key_b").agg(F.min("hub").alias("hub"))
+    sides = [differences.select("hub", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "parts")]) for side in "ab"]
+    found = met.join(sides[0], ["hub", "key_a"]).join(sides[1], ["hub", "key_b"])
+    apart = F.size("parts_a") + F.size("parts_b") - 2 * F.size(F.array_intersect("parts_a", "parts_b"))
+    return to_hub.unionByName(found.where(_similar((both - apart) / 2, F.col("n_a"), F.col("n_b"), percent)).select(
+        F.col("key_a").alias("a"), F.col("key_b").alias("b")))
 
 
 def similar_sets(indexed: DataFrame, docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
@@ -261,13 +315,17 @@ def similar_sets(indexed: DataFrame, docs: DataFrame, text: str, size: int, perc
         "entry", "key", "n", "place", "hub_key", F.coalesce("own", "key").alias("own"),
         F.coalesce("of_hub", "hub_key").alias("of_hub"))
     placed = stored(placed, "placed")
-    apart = placed.where("own <> of_hub").select(
-        "entry", *[F.col(c).alias(f"{c}_a") for c in ("key", "n", "place", "own")])
-    rest = apart.join(placed.where("key <> hub_key"), "entry").where(
-        (F.col("own_a") != F.col("own"))
-        & ((F.col("own") == F.col("of_hub")) | (F.col("key_a") < F.col("key")))
-        & _may_match(F.col("n_a"), F.col("place_a"), F.col("n"), F.col("place"), percent))
-    late = _verified(rest.select(F.col("key_a").alias("a"), F.col("key").alias("b")), docs, text, size, percent)
+    # similar sets have sizes in one of the overlapping ranges, and neither is larger than the other's place allows
+    others = placed.where("key <> hub_key").withColumn("most", F.floor(
+        (F.col("n") - F.col("place")) * (100 + percent) / percent + 1e-6) - F.col("n"))
+    level = F.floor(F.log("n") / math.log(100 / min(percent, 99)) + 1e-9)
+    others = others.withColumn("level", F.explode(F.array(level, level + 1)))
+    still_open = others.groupBy("entry", "level").agg(
+        F.min("own").alias("_a"), F.max("own").alias("_b"), F.min("n").alias("least_n"), F.max("most").alias("most_n")
+    ).where("_a <> _b").drop("_a", "_b")
+    left = stored(others.join(still_open, ["entry", "level"]).where("n <= most_n AND most >= least_n").select(
+        F.col("key").alias("a"), F.col("hub_key").alias("b"), "own").distinct(), "left")
+    late = _links_by_differences(left, docs, text, size, percent)
     return connected_components(links.unionByName(late))
 
 
