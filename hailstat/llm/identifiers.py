@@ -50,6 +50,20 @@ def running_sums(sizes: Column) -> Column:
         p, lambda x: x + end - F.element_at(p, -1))))
 
 
+def running_greatest(values: Column) -> Column:
+    """The greatest number up to each element, in blocks as ``running_sums``."""
+    def greatest(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.array().cast("array<long>"), lambda done, x: F.concat(
+            done, F.array(F.greatest(x, F.try_element_at(done, F.lit(-1))))))
+
+    count = F.ceil(F.size(values) / _BLOCK).cast("int")
+    numbers = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    parts = F.transform(numbers, lambda b: greatest(F.slice(values, b * _BLOCK + 1, _BLOCK)))
+    ends = greatest(F.transform(parts, lambda p: F.element_at(p, -1)))
+    before = F.slice(F.concat(F.array(F.lit(0).cast("long")), ends), F.lit(1), count)
+    return F.flatten(F.zip_with(parts, before, lambda p, b: F.transform(p, lambda x: F.greatest(x, b))))
+
+
 def _scan(text: Column, pattern: str) -> Column:
     """Leftmost matches that do not overlap: array of (size, value, before), ``size`` counting from the last
     match's end and ``before`` being the word ahead."""
@@ -193,11 +207,12 @@ def mask_identifiers(docs: DataFrame, text: str = "text") -> DataFrame:
     found = add_identifiers(marked, name, learn_patterns(stored(marked.select(name), "marked"), name))
     names = F.array(*[F.lit(k) for k in KINDS])
     spans = F.col(name)["spans"]
-    # what to keep before each span; nothing where an earlier one reaches beyond its start
-    reach = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s["end"]))
-    pieces = F.transform(spans, lambda s, i: F.when(s["start"] >= F.get(reach, i), F.concat(
-        F.substring(F.col(text), (F.get(reach, i) + 1).cast("int"), (s["start"] - F.get(reach, i)).cast("int")),
-        F.lit("["), F.get(names, s["kind"]), F.lit("]"))).otherwise(""))
+    # how far the spans before each one reach; nothing is left to keep where that is beyond its start
+    reach = F.concat(F.array(F.lit(0).cast("long")), running_greatest(F.transform(spans, lambda s: s["end"])))
+    pieces = F.zip_with(spans, F.slice(reach, F.lit(1), F.size(spans)), lambda s, done: F.when(
+        s["start"] >= done, F.concat(
+            F.substring(F.col(text), (done + 1).cast("int"), (s["start"] - done).cast("int")),
+            F.lit("["), F.get(names, s["kind"]), F.lit("]"))).otherwise(""))
     tail = F.substring(F.col(text), (F.element_at(reach, -1) + 1).cast("int"), F.length(text))
     masked = F.when(F.size(spans) > 0, F.concat(F.array_join(pieces, ""), tail)).otherwise(F.col(text))
     return found.withColumn(text, masked).select(*[F.col(f"`{c}`") for c in docs.columns])
