@@ -244,7 +244,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str, size: int, percent:
     """Of the candidate pairs (a, b) of set keys, those whose sets are similar enough."""
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     return _with_sets(pairs, docs, text, size).where(_similar(
-        F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a"), F.size("grams_b"), percent)).select("a", "b")
+        F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a"), F.size("grams_b"), percent)
+    ).select("a", "b")
 
 
 def _links_by_differences(pairs: DataFrame, docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
@@ -257,18 +258,19 @@ def _links_by_differences(pairs: DataFrame, docs: DataFrame, text: str, size: in
     Copies with edits of their own never meet, however many there are.
     """
     sets = _with_sets(pairs, docs, text, size)
-    differences = stored(sets.select(
-        F.col("b").alias("hub"), F.col("a").alias("key"), "own", F.size("grams_a").alias("n"),
-        F.size("grams_b").alias("n_hub"), F.size(F.array_except("grams_a", "grams_b")).alias("added"),
-        F.concat(F.array_except("grams_a", "grams_b"), F.array_except("grams_b", "grams_a")).alias("parts")),
-        "differences")
     n, added = F.col("n"), F.col("added")
+    most = F.floor(n * (100 - percent) / percent + 1e-9).cast("int")  # differences between it and any similar set
+    differences = sets.select(
+        F.col("b").alias("hub"), F.col("a").alias("key"), "own", F.size("grams_a").alias("n"),
+        F.size("grams_b").alias("n_hub"), F.array_except("grams_a", "grams_b").alias("more"),
+        F.array_except("grams_b", "grams_a").alias("less")).select(
+        "hub", "key", "own", "n", "n_hub", F.size("more").alias("added"),
+        (F.size("more") + F.size("less")).alias("size"),
+        F.slice(F.concat("more", "less"), F.lit(1), most + 1).alias("prefix"))
+    differences = stored(differences, "differences")
     to_hub = differences.where(_similar(n - added, n, F.col("n_hub"), percent)).select(
         F.col("key").alias("a"), F.col("hub").alias("b"))
-
-    most = F.floor(n * (100 - percent) / percent + 1e-9).cast("int")  # differences between it and any similar set
-    prefixes = differences.select("hub", "key", "own", "n", F.size("parts").alias("size"), F.posexplode(
-        F.slice("parts", F.lit(1), most + 1)).alias("place", "part"))
+    prefixes = differences.select("hub", "key", "own", "n", "size", F.posexplode("prefix").alias("place", "part"))
     one, two = (prefixes.select("hub", "part", *[F.col(c).alias(f"{c}_{side}") for c in (
         "key", "own", "n", "size", "place")]) for side in "ab")
     both = F.col("n_a") + F.col("n_b")
@@ -278,12 +280,8 @@ def _links_by_differences(pairs: DataFrame, docs: DataFrame, text: str, size: in
         (F.col("key_a") < F.col("key_b")) & (F.col("own_a") != F.col("own_b"))
         & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
         & (2 * (F.col("size_a") - F.col("place_a")) >= shared) & (2 * (F.col("size_b") - F.col("place_b")) >= shared))
-    met = met.groupBy("key_a", "key_b").agg(F.min("hub").alias("hub"))
-    sides = [differences.select("hub", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "parts")]) for side in "ab"]
-    found = met.join(sides[0], ["hub", "key_a"]).join(sides[1], ["hub", "key_b"])
-    apart = F.size("parts_a") + F.size("parts_b") - 2 * F.size(F.array_intersect("parts_a", "parts_b"))
-    return to_hub.unionByName(found.where(_similar((both - apart) / 2, F.col("n_a"), F.col("n_b"), percent)).select(
-        F.col("key_a").alias("a"), F.col("key_b").alias("b")))
+    met = met.select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
+    return to_hub.unionByName(_verified(met, docs, text, size, percent))
 
 
 def similar_sets(indexed: DataFrame, docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
@@ -296,11 +294,13 @@ def similar_sets(indexed: DataFrame, docs: DataFrame, text: str, size: int, perc
     # a rare n-gram's entry is small: its count lies below the table's least, but for one a task
     singles = entries("singles").select(
         "*", typical.over(by_entry).alias("hub"), F.min("key").over(by_entry).alias("_a"),
-        F.max("key").over(by_entry).alias("_b")).where("_a <> _b").drop("_a", "_b")
+        F.max("key").over(by_entry).alias("_b"), (F.count("key").over(by_entry) > 2).alias("crowded")
+    ).where("_a <> _b").drop("_a", "_b")
     # a frequent pair's may hold any share of the rows: partial minima, then a join that can be split
     pairs = entries("pairs")
-    hubs = pairs.groupBy("entry").agg(typical.alias("hub"), F.min("key").alias("_a"), F.max("key").alias("_b"))
-    pairs = pairs.join(hubs.where("_a <> _b").select("entry", "hub"), "entry")
+    hubs = pairs.groupBy("entry").agg(typical.alias("hub"), F.min("key").alias("_a"), F.max("key").alias("_b"),
+                                       (F.count("key") > 2).alias("crowded"))
+    pairs = pairs.join(hubs.where("_a <> _b").select("entry", "hub", "crowded"), "entry")
     members = stored(singles.unionByName(pairs), "members")
 
     hub = F.col("hub")
@@ -310,21 +310,21 @@ def similar_sets(indexed: DataFrame, docs: DataFrame, text: str, size: int, perc
                    "links")
     labels = connected_components(links)
 
-    own, of_hub = labels.toDF("key", "own"), labels.toDF("hub_key", "of_hub")
-    placed = members.withColumn("hub_key", hub["key"]).join(own, "key", "left").join(of_hub, "hub_key", "left").select(
-        "entry", "key", "n", "place", "hub_key", F.coalesce("own", "key").alias("own"),
-        F.coalesce("of_hub", "hub_key").alias("of_hub"))
-    placed = stored(placed, "placed")
+    own = labels.toDF("key", "own")
+    others = members.where(F.col("crowded") & (F.col("key") != hub["key"])).withColumn("hub_key", hub["key"]).join(
+        own, "key", "left").withColumn("own", F.coalesce("own", "key"))
     # similar sets have sizes in one of the overlapping ranges, and neither is larger than the other's place allows
-    others = placed.where("key <> hub_key").withColumn("most", F.floor(
+    others = others.withColumn("most", F.floor(
         (F.col("n") - F.col("place")) * (100 + percent) / percent + 1e-6) - F.col("n"))
     level = F.floor(F.log("n") / math.log(100 / min(percent, 99)) + 1e-9)
-    others = others.withColumn("level", F.explode(F.array(level, level + 1)))
-    still_open = others.groupBy("entry", "level").agg(
-        F.min("own").alias("_a"), F.max("own").alias("_b"), F.min("n").alias("least_n"), F.max("most").alias("most_n")
-    ).where("_a <> _b").drop("_a", "_b")
-    left = stored(others.join(still_open, ["entry", "level"]).where("n <= most_n AND most >= least_n").select(
-        F.col("key").alias("a"), F.col("hub_key").alias("b"), "own").distinct(), "left")
+    others = others.select(
+        "entry", F.explode(F.array(level, level + 1)).alias("level"), "key", "hub_key", "own", "n", "most")
+    for _ in range(2):  # the second time without those that the first has shown to be alone
+        still_open = others.groupBy("entry", "level").agg(
+            F.min("own").alias("_a"), F.max("own").alias("_b"), F.min("n").alias("_n"), F.max("most").alias("_most"))
+        others = stored(others.join(still_open.where("_a <> _b"), ["entry", "level"]).where(
+            "n <= _most AND most >= _n").drop("_a", "_b", "_n", "_most"), "others")
+    left = stored(others.select(F.col("key").alias("a"), F.col("hub_key").alias("b"), "own").distinct(), "left")
     late = _links_by_differences(left, docs, text, size, percent)
     return connected_components(links.unionByName(late))
 
