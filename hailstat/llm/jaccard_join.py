@@ -27,13 +27,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailstat.llm.components import connected_components
-from hailstat.llm.count_filter import build_filter, read_levels
+from hailstat.llm.count_filter import build_filter, pack_counts, read_levels
 from hailstat.llm.hash_tables import least_count, lookup, sorted_table
 from hailstat.llm.text_columns import documents, stored, unused_name, with_text_results
 from hailstat.llm.word_arrays import Block, blocks, combine, hash_ranges, mix, words_of
 
 TABLE_GRAMS = 1 << 21
 COUNT_AT_ONCE = 1 << 22
+FILTER_BITS = 1 << 19  # of each segment; a false positive costs time only
 
 INDEX = "n long, key long, singles array<struct<entry:long,place:int>>, pairs array<struct<entry:long,place:int>>"
 
@@ -210,7 +211,7 @@ def _may_match(n_a: Column, place_a: Column, n_b: Column, place_b: Column, perce
 def _sets(keys: DataFrame, docs: DataFrame, text: str, size: int) -> DataFrame:
     """(key, grams) of the sets whose key is in the column ``gram`` of ``keys``, and of a few others."""
     wanted = keys.distinct().withColumn("n", F.lit(1).cast("long"))
-    chosen = docs.sparkSession.sparkContext.broadcast(build_filter(wanted, prune=False))
+    chosen = docs.sparkSession.sparkContext.broadcast(build_filter(pack_counts(wanted), FILTER_BITS))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -369,8 +370,8 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         F.min(F.struct("first", "key")).alias("best")).select("best.key", "best.first.id")
     shared = stored(shared.select("key").join(kept.withColumn("stays", F.lit(True)), "key", "left"), "copies")
 
-    crowded = docs.sparkSession.sparkContext.broadcast(build_filter(
-        shared.select(F.col("key").alias("gram"), F.lit(1).cast("long").alias("n")), prune=False))
+    crowded = docs.sparkSession.sparkContext.broadcast(build_filter(pack_counts(
+        shared.select(F.col("key").alias("gram"), F.lit(1).cast("long").alias("n"))), FILTER_BITS))
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
         keys, maybe = [np.zeros(0, np.int64)], [np.zeros(0, bool)]

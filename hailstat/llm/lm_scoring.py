@@ -2,9 +2,9 @@
 
 Spark counts the words of the training texts, and the pairs whose words both
 belong to the 4,096 or so most frequent ones.  The quantised counts go into a
-filter of fixed size (``hailstat.llm.count_filter``) that every worker gets.  A
-word's probability mixes its share after the word before it with its share of
-all words.  Exact add-one scores of the same words come along: frequent words
+filter (``hailstat.llm.count_filter``) that grows with them and that every
+worker gets.  A word's probability mixes its share after the word before it
+with its share of all words.  Exact add-one scores of the same words come along: frequent words
 are looked up in a broadcast table of at most 2**20, all others in a join.
 """
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstat.llm.count_filter import build_filter, middle_count, read_levels
+from hailstat.llm.count_filter import build_filter, middle_count, pack_counts, read_levels
 from hailstat.llm.hash_tables import least_count, lookup, sorted_table
 from hailstat.llm.labelled import held_out
 from hailstat.llm.text_columns import documents, stored, unused_name, with_text_results
@@ -96,7 +96,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", keep:
     begins = spark.range(1).select(F.lit(int(BEGIN.astype(np.int64))).alias("gram"),
                                    F.lit(training.count()).cast("long").alias("n")).where("n > 0")
     counted = words.unionByName(_count(texts, frequent_pairs)).unionByName(begins)
-    shared = spark.sparkContext.broadcast((table, pair_words, build_filter(stored(counted, "grams"))))
+    shared = spark.sparkContext.broadcast((table, pair_words, build_filter(pack_counts(counted))))
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
         (grams, counts), paired, filled = shared.value
