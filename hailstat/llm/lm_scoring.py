@@ -1,11 +1,11 @@
 """Language-model scores of whole texts from counts in a log-frequency Bloom filter.
 
-Spark counts the words of the training texts, and the pairs whose words both
-belong to the 4,096 or so most frequent ones.  The quantised counts go into a
-filter (``hailstat.llm.count_filter``) that grows with them and that every
-worker gets.  A word's probability mixes its share after the word before it
-with its share of all words.  Exact add-one scores of the same words come along: frequent words
-are looked up in a broadcast table of at most 2**20, all others in a join.
+Spark counts all words of the training texts and all pairs of adjacent words.
+The quantised counts go into a filter (``hailstat.llm.count_filter``) that
+grows with them and that every worker gets.  A word's probability mixes its
+share after the word before it with its share of all words.  Exact add-one
+scores of the same words come along: frequent words are looked up in a
+broadcast table of at most 2**20, all others in a join.
 """
 
 from __future__ import annotations
@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstat.llm.count_filter import build_filter, middle_count, pack_counts, read_levels
+from hailstat.llm.count_filter import PACKED, build_filter, merged, middle_count, pack_counts, packed, read_levels
 from hailstat.llm.hash_tables import least_count, lookup, sorted_table
 from hailstat.llm.labelled import held_out
 from hailstat.llm.text_columns import documents, stored, unused_name, with_text_results
 from hailstat.llm.word_arrays import Block, blocks, combine, hash_ranges, words_of
 
 TABLE_WORDS = 1 << 20
-PAIR_WORDS = 1 << 12
+COUNTED_AT_ONCE = 1 << 22  # different n-grams that a task holds before it passes them on
 END, BEGIN = np.uint64(0x1F83D9ABFB41BD6B), np.uint64(0x5BE0CD19137E2179)  # stand for a text's end and begin
 
 PARTS = ("n_tokens long, n_known long, log_counts double, score double, "
@@ -47,27 +47,39 @@ def pairs_of(text: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return before, combine([before, tokens])
 
 
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    grams, where = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
-    return grams, np.bincount(where, np.concatenate([n for _, n in parts]), len(grams)).astype(np.int64)
+def _added_up(batches: Iterator[pa.RecordBatch], pick) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted hashes that ``pick`` takes from the blocks, with their counts; one may come again in a later part."""
+    parts: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in batches:
+        for block in blocks(batch.column(0)):
+            parts.append(np.unique(pick(block), return_counts=True))
+            if len(parts) > 8:
+                parts = [merged(parts)]
+                if len(parts[0][0]) > COUNTED_AT_ONCE:
+                    yield parts.pop()
+    if parts:
+        yield merged(parts)
 
 
-def _count(texts: DataFrame, pick) -> DataFrame:
-    """Counts (gram, n) of the hashes that ``pick`` takes from a block, added up within tasks first."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """Counts (gram, n) of all tokens, added up within tasks first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-        for batch in batches:
-            for block in blocks(batch.column(0)):
-                parts.append(np.unique(pick(block), return_counts=True))
-                if len(parts) > 8:
-                    parts = [_merged(parts)]
-        grams, n = _merged(parts)
-        for k in range(0, len(grams), 1 << 16):
-            yield pa.record_batch({"gram": grams[k : k + (1 << 16)].view(np.int64), "n": n[k : k + (1 << 16)]})
+        for grams, n in _added_up(batches, lambda block: tokens_of(block)[1]):
+            for k in range(0, len(grams), 1 << 16):
+                yield pa.record_batch({"gram": grams[k : k + (1 << 16)].view(np.int64), "n": n[k : k + (1 << 16)]})
 
     return texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """Counts of all pairs of adjacent tokens, packed for the filter, which adds up those of different tasks."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for grams, n in _added_up(batches, lambda block: pairs_of(*tokens_of(block))[1]):
+            yield packed(grams, n)
+
+    return texts.mapInArrow(count, PACKED)
+
+
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", keep: list[str] | None = None,
                 name: str = "lm", pair_share: float = 0.4) -> DataFrame:
     """Add a struct column ``name`` with each text's scores under a model of the ``training`` texts.
@@ -80,26 +92,16 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", keep:
     """
     spark = docs.sparkSession
     texts = training.select(F.col(f"`{text}`").cast("string"))
-    words = stored(_count(texts, lambda block: tokens_of(block)[1]), "words")
+    words = stored(count_words(texts), "words")
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     mass = totals["n"] + totals["v"] + 1
     table_least = least_count(words, TABLE_WORDS)
     table = sorted_table(words, table_least)
-    frequent = sorted_table(words, least_count(words, PAIR_WORDS))[0]
-    pair_words = np.unique(np.append(frequent, BEGIN))
-
-    def frequent_pairs(block: Block) -> np.ndarray:
-        text, tokens = tokens_of(block)
-        before, pairs = pairs_of(text, tokens)
-        return pairs[lookup(pair_words, tokens)[1] & lookup(pair_words, before)[1]]
-
-    begins = spark.range(1).select(F.lit(int(BEGIN.astype(np.int64))).alias("gram"),
-                                   F.lit(training.count()).cast("long").alias("n")).where("n > 0")
-    counted = words.unionByName(_count(texts, frequent_pairs)).unionByName(begins)
-    shared = spark.sparkContext.broadcast((table, pair_words, build_filter(pack_counts(counted))))
+    filled = build_filter(pack_counts(words).unionByName(count_pairs(texts)))
+    shared = spark.sparkContext.broadcast((table, filled))
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
-        (grams, counts), paired, filled = shared.value
+        (grams, counts), filled = shared.value
         log_counts = np.log10(counts + 1.0)
         n_tokens, n_known, sums, scores, rare, rare_times, rare_sizes = ([] for _ in range(7))
         for block in blocks(texts):
@@ -115,15 +117,12 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", keep:
             counts_read = middle_count(read_levels(filled, kinds))
             p = ((counts_read + 1) / mass)[where]
             before, pairs = pairs_of(text, tokens)
-            is_paired = lookup(paired, kinds)[1][where]
-            has_pairs = np.concatenate([[False], is_paired[:-1]]) | (before == BEGIN)
-            both = np.flatnonzero(is_paired & has_pairs)
-            pair_kinds, pair_where = np.unique(pairs[both], return_inverse=True)
+            alone = np.append(0.0, counts_read[where[:-1]])
+            alone[before == BEGIN] = counts_read[np.searchsorted(kinds, END)]  # as many texts begin as end
+            pair_kinds, pair_where = np.unique(pairs, return_inverse=True)
             together = middle_count(read_levels(filled, pair_kinds))[pair_where]
-            firsts, first_where = np.unique(before[both], return_inverse=True)
-            alone = np.maximum(1, middle_count(read_levels(filled, firsts)))[first_where]
-            mixed = np.where(has_pairs, (1 - pair_share) * p, p)
-            mixed[both] += pair_share * np.minimum(1, together / alone)
+            together = np.minimum(together, np.minimum(alone, counts_read[where]))  # more is a false positive
+            mixed = np.where(alone > 0, (1 - pair_share) * p + pair_share * together / np.maximum(1, alone), p)
             scores.append(np.bincount(text, np.log10(np.minimum(1, mixed)), block.n_texts))
 
             other = np.flatnonzero(~in_table)
