@@ -134,15 +134,14 @@ def mark(docs: DataFrame, text: str, name: str) -> DataFrame:
         step["seeds"], lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"]))).alias("others")))
 
 
-def learn_patterns(marked: DataFrame, name: str, rounds: int = 3, least_score: float = 0.8, least_seeds: int = 5,
-                   max_patterns: int = 10000) -> DataFrame:
+def learn_patterns(marked: DataFrame, name: str, rounds: int = 3, least_score: float = 0.8,
+                   least_seeds: int = 5) -> DataFrame:
     """(before, kind, score): words that introduce identifiers, with the kind they introduce most.
 
     A pattern's score is the mean score of the different identifiers after it,
     with one more that scores nothing.  A seed scores 1; any other identifier
     scores as its best pattern did in the round before.  A pattern needs
-    ``least_seeds`` different seeds of its kind; the best ``max_patterns`` are
-    kept, which bounds the model.
+    ``least_seeds`` different seeds of its kind.
     """
     edges = [marked.select(F.explode(F.col(name)[part]).alias("m")).select(
         "m.before", F.xxhash64("m.value").alias("value"),
@@ -162,22 +161,28 @@ def learn_patterns(marked: DataFrame, name: str, rounds: int = 3, least_score: f
         "before").agg(F.max(F.struct("n", "kind")).alias("most"))
     return final.join(kinds, "before").where(
         (F.col("score") >= least_score) & (F.col("most.n") >= least_seeds)).select(
-        "before", "most.kind", "score").orderBy(F.desc("score"), "before").limit(max_patterns)
+        "before", "most.kind", "score")
 
 
-def add_identifiers(marked: DataFrame, name: str, patterns: DataFrame) -> DataFrame:
+def _numbered(marked: DataFrame, row: str) -> DataFrame:
+    """The marked rows, stored with a number each in the column ``row``."""
+    return stored(marked.withColumn(row, F.monotonically_increasing_id()), "marked")
+
+
+def add_identifiers(marked: DataFrame, name: str, patterns: DataFrame, row: str) -> DataFrame:
     """Replace ``name`` by (seeds, spans): ``spans`` adds the others that a pattern introduces.  Both are
-    arrays of (start, kind, end) by start, ``kind`` being a position in ``KINDS``."""
-    rows = patterns.select("before", "kind").collect()
-    kind_of = F.create_map(*[F.lit(x) for r in rows for x in (r["before"], r["kind"])]) if rows else None
+    arrays of (start, kind, end) by start, ``kind`` being a position in ``KINDS``.  ``row`` numbers the rows."""
+    others = marked.select(F.col(row).alias("row"), F.explode(F.col(name)["others"]).alias("o")).select(
+        "row", "o.before", "o.start", "o.end").where("before <> ''")
+    # stored, so that Spark knows how small it is before it would shuffle the documents
+    introduced = stored(others.join(patterns, "before").groupBy("row").agg(
+        F.collect_list(F.struct("start", "kind", "end")).alias("more")), "introduced")
+    more = unused_name(marked, "more")
     seeds = F.transform(F.col(name)["seeds"], lambda s: F.struct(
         s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    spans = seeds
-    if kind_of is not None:
-        introduced = F.filter(F.col(name)["others"], lambda o: F.map_contains_key(kind_of, o["before"]))
-        spans = F.array_sort(F.concat(seeds, F.transform(introduced, lambda o: F.struct(
-            o["start"].alias("start"), F.element_at(kind_of, o["before"]).alias("kind"), o["end"].alias("end")))))
-    return marked.withColumn(name, F.struct(seeds.alias("seeds"), spans.alias("spans")))
+    spans = F.when(F.col(more).isNull(), seeds).otherwise(F.array_sort(F.concat(seeds, F.col(more))))
+    return marked.join(introduced.toDF(row, more), row, "left").withColumn(
+        name, F.struct(seeds.alias("seeds"), spans.alias("spans"))).drop(row, more)
 
 
 def span_text(spans: Column) -> Column:
@@ -189,12 +194,12 @@ def span_text(spans: Column) -> Column:
 def find_identifiers(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, found): the identifiers of each row's whole text, as ``add_identifiers`` gives them.
 
-    Null and empty texts have none.  Rows are neither joined nor merged, so
-    null and repeated ids are no special case.
+    Null and empty texts have none.  Rows are told apart by numbers of their
+    own, so null and repeated ids are no special case.
     """
-    marked = stored(mark(docs, text, unused_name(docs, "found")).select(
-        F.col(doc_id).alias("doc_id"), F.col(unused_name(docs, "found")).alias("found")), "marked")
-    return add_identifiers(marked, "found", learn_patterns(marked, "found"))
+    marked = _numbered(mark(docs, text, unused_name(docs, "found")).select(
+        F.col(doc_id).alias("doc_id"), F.col(unused_name(docs, "found")).alias("found")), "row")
+    return add_identifiers(marked, "found", learn_patterns(marked, "found"), "row")
 
 
 def mask_identifiers(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -203,8 +208,9 @@ def mask_identifiers(docs: DataFrame, text: str = "text") -> DataFrame:
     Where identifiers overlap, they are replaced together, by the first's kind.
     """
     name = unused_name(docs, "found")
-    marked = mark(docs, text, name)
-    found = add_identifiers(marked, name, learn_patterns(stored(marked.select(name), "marked"), name))
+    row = unused_name(docs, "row")
+    marked = _numbered(mark(docs, text, name), row)
+    found = add_identifiers(marked, name, learn_patterns(marked, name), row)
     names = F.array(*[F.lit(k) for k in KINDS])
     spans = F.col(name)["spans"]
     # how far the spans before each one reach; nothing is left to keep where that is beyond its start
