@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -20,23 +20,27 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def with_text_results(docs: DataFrame, text: str, compute: Callable[[pa.Array], dict[str, pa.Array]],
-                      fields: str, name: str, keep: list[str] | None = None) -> DataFrame:
+def with_text_results(docs: DataFrame, text: str, compute: Callable[..., dict[str, pa.Array]],
+                      fields: str, name: str, keep: list[str] | None = None, given: Column | None = None) -> DataFrame:
     """Add one struct column ``name`` that ``compute`` makes from a batch of texts.
 
     ``fields`` is the struct's schema as DDL.  ``keep`` names the columns to
-    carry along (all by default).  Rows are neither joined nor shuffled, so
-    null or repeated ids are no special case.
+    carry along (all by default).  ``given`` is passed to ``compute`` as a second
+    argument.  Rows are neither joined nor shuffled, so null or repeated ids are
+    no special case.
     """
     keep = docs.columns if keep is None else keep
     struct = StructType.fromDDL(fields)
     names = struct.fieldNames()
     schema = StructType([*[docs.schema[c] for c in keep], StructField(name, struct)])
-    picked = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").cast("string").alias("_text"))
+    inputs = [F.col(f"`{text}`").cast("string").alias(unused_name(docs, "_text"))]
+    if given is not None:
+        inputs.append(given.alias(unused_name(docs, "_given")))
+    picked = docs.select(*[F.col(f"`{c}`") for c in keep], *inputs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = compute(batch.column(len(keep)))
+            found = compute(*batch.columns[len(keep) :])
             made = pa.StructArray.from_arrays([found[c] for c in names], names)
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], made], [*keep, name])
 
