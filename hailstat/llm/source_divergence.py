@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailstat.llm.text_columns import documents, stored
+from hailstat.session import scratch_path
 
 # Between terms: all of ASCII but letters.  Everything beyond ASCII belongs to a term.
 GAPS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
@@ -30,6 +31,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SCALE = 1_000_000_000
 ALL_TERMS = (1 << 31) - 1  # the largest vocabulary size that a CountVectorizer takes
 
+MERGE_AT = 1 << 22  # entries of vectors that a task holds before it adds them up
+ROWS_AT_ONCE = 1 << 16
 PAIRS_AT_ONCE = 1 << 20
 
 
@@ -43,27 +46,59 @@ def divergence(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), q)
 
 
+def add_vectors(vectors: DataFrame) -> DataFrame:
+    """The sum of sparse vectors by (lang, source), as rows of index and n.
+
+    ``vectors`` has the columns lang, source, index and n, the last two arrays.
+    A task adds up its own documents first.
+    """
+    def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        key, place = np.unique(np.concatenate(keys), return_inverse=True)
+        return key, np.bincount(place, np.concatenate(counts), len(key))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups: dict[tuple[str, str], int] = {}
+        keys, counts, waiting = [np.zeros(0, np.int64)], [np.zeros(0)], 0
+        for batch in batches:
+            lang, source, index, n = batch.columns
+            group = [groups.setdefault(g, len(groups)) for g in zip(lang.to_pylist(), source.to_pylist(), strict=True)]
+            keys.append(np.repeat(np.array(group, np.int64), np.diff(index.offsets.to_numpy())) << 32 | index.flatten().to_numpy())
+            counts.append(n.flatten().to_numpy())
+            waiting += len(counts[-1])
+            if waiting > MERGE_AT + len(keys[0]):
+                (key, count), waiting = merged(keys, counts), 0
+                keys, counts = [key], [count]
+        key, count = merged(keys, counts)
+        names = list(groups)
+        for at in range(0, len(key), ROWS_AT_ONCE):
+            part = key[at : at + ROWS_AT_ONCE]
+            group = [names[g] for g in (part >> 32).tolist()]
+            yield pa.record_batch({"lang": pa.array([g[0] for g in group], pa.string()),
+                                   "source": pa.array([g[1] for g in group], pa.string()),
+                                   "index": (part & 0xFFFFFFFF).astype(np.int32),
+                                   "n": count[at : at + ROWS_AT_ONCE].astype(np.int64)})
+
+    added = vectors.select("lang", "source", "index", "n").mapInArrow(add, "lang string, source string, index int, n long")
+    return added.groupBy("lang", "source", "index").agg(F.sum("n").alias("n"))
+
+
 def count_terms(docs: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
     """Counts by (lang, source, index) and the kept terms as (index, lang, term).
 
     ``docs`` has the columns text, lang and source, without nulls.
     """
-    words = F.filter(F.split(F.translate("text", UPPER, LOWER), GAPS), lambda w: w != "")
+    words = F.array_remove(F.split(F.translate("text", UPPER, LOWER), GAPS), "")
     terms = docs.select("lang", "source", F.transform(words, lambda w: F.concat("lang", F.lit("\0"), w)).alias("terms"))
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_documents), vocabSize=ALL_TERMS)
     model = vectorizer.fit(terms)
-    kept = [t.rpartition("\0") for t in model.vocabulary]
-    vocabulary = docs.sparkSession.createDataFrame(pa.table({
-        "index": pa.array(range(len(kept)), pa.int32()),
-        "lang": pa.array([lang for lang, _, _ in kept], pa.string()),
-        "term": pa.array([term for _, _, term in kept], pa.string()),
-    }))
+    path = scratch_path(docs.sparkSession, "vocabulary")
+    model.save(path)  # Spark reads the terms back from there, without a copy in Python
+    kept = docs.sparkSession.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("index", "term"))
+    vocabulary = kept.select("index", F.substring("term", F.lit(1), F.length("term") - F.locate("\0", F.reverse("term"))).alias("lang"),
+                             F.substring_index("term", "\0", -1).alias("term"))
     vector = F.unwrap_udt("vector")
-    entries = model.transform(terms).select("lang", "source", F.explode(F.arrays_zip(
-        vector["indices"].alias("index"), vector["values"].alias("n"))).alias("entry"))
-    counts = entries.groupBy("lang", "source", F.col("entry")["index"].alias("index")).agg(
-        F.sum(F.col("entry")["n"].cast("long")).alias("n"))
-    return counts, vocabulary
+    vectors = model.transform(terms).select("lang", "source", vector["indices"].alias("index"), vector["values"].alias("n"))
+    return add_vectors(vectors), vocabulary
 
 
 def shared_term_sums(terms: DataFrame) -> DataFrame:
