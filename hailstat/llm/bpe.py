@@ -14,12 +14,14 @@ import json
 import os
 import re
 import unicodedata
+import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,14 +181,15 @@ def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 def frequent_words(docs: DataFrame, definition: str, text: str = "text", size: int = 1 << 16) -> list[str]:
     """The most frequent words of the corpus.  Each task passes on its own ``size`` most
-    frequent ones, so the shuffle has a fixed bound for a task."""
+    frequent ones, so the shuffle has a fixed bound for a task, and holds at most four
+    times as many.  Which words these are only matters for speed."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger, found = Merger(definition), Counter()
         for batch in batches:
             for value in batch.column(0):
                 found.update(merger.split(value.as_py() or ""))
-            if len(found) > 16 * size:
-                found = Counter(dict(found.most_common(8 * size)))
+                if len(found) > 4 * size:
+                    found = Counter(dict(found.most_common(2 * size)))
         top = found.most_common(size)
         yield pa.record_batch({"word": [w for w, _ in top], "n": pa.array([n for _, n in top], pa.int64())})
 
@@ -210,18 +213,22 @@ def read_vocabulary(folder: str | None = None) -> str:
         return file.read()
 
 
-def _codec_maker(docs: DataFrame, definition: str, text: str):
-    """A function that makes the codec once in each Python worker."""
-    shared = docs.sparkSession.sparkContext.broadcast((definition, corpus_lexicon(docs, definition, text)))
-    made: list[Codec] = []
+_codecs: dict[str, Codec] = {}  # the one in use, kept by a Python worker from task to task
+
 
-    def codec() -> Codec:
-        if not made:
-            definition, lexicon = shared.value
-            made.append(Codec(Merger(definition), lexicon))
-        return made[0]
+def _shared_codec(key: str, shared: Broadcast) -> Codec:
+    if key not in _codecs:
+        _codecs.clear()
+        definition, lexicon = shared.value
+        _codecs[key] = Codec(Merger(definition), lexicon)
+    return _codecs[key]
 
-    return codec
+
+def _codec_maker(docs: DataFrame, definition: str, text: str) -> Callable[[], Codec]:
+    """A function that makes the codec once in each Python worker."""
+    shared = docs.sparkSession.sparkContext.broadcast((definition, corpus_lexicon(docs, definition, text)))
+    key = uuid.uuid4().hex
+    return lambda: _shared_codec(key, shared)
 
 
 def add_token_ids(docs: DataFrame, definition: str, text: str = "text", name: str = "tokens",
