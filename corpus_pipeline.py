@@ -39,11 +39,13 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace the text by its token ids and the text that these decode to."""
+    """Replace the text by its token ids and the text that these decode to: the columns ``token_ids`` and
+    ``decoded``, with underscores in front if documents already have columns of these names."""
     name = unused_name(docs, "tokens")
-    encoded = add_token_ids(docs, read_vocabulary(), name=name)
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "token_ids", "decoded")]
-    return encoded.select(*rest, F.col(name)["ids"].alias("token_ids"), F.col(name)["decoded"].alias("decoded"))
+    rest = [c for c in docs.columns if c != "text"]
+    encoded = add_token_ids(docs, read_vocabulary(), name=name, keep=rest)
+    return encoded.select(*[F.col(f"`{c}`") for c in rest], F.col(name)["ids"].alias(unused_name(docs, "token_ids")),
+                          F.col(name)["decoded"].alias(unused_name(docs, "decoded")))
 
 
 STAGES = [
