@@ -8,9 +8,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstat.operators.ranking import global_row_index
+from hailstat.operators.ranking import global_row_index, ranked_position
 from hailstat.plans.common import CURRENT_RIDES_SQL, STANDARD_CITY_SQL, load_current_rides, with_standard_city
-from hailstat.stats.absorb import absorb_two_way, clustered_slope, drop_singletons
+from hailstat.session import written_table
+from hailstat.sources.tables import read_table
+from hailstat.stats.absorb import absorb_two_way, clustered_slope, drop_singletons, level_effects
 from hailstat.stats.design import complete_cases, factor, interact
 from hailstat.stats.distributions import Z_975, f_sf
 from hailstat.stats.ols import coefficient_frame, linear_predictor, ols, project
@@ -255,3 +257,38 @@ def panel_absorbed_period(spark: SparkSession, data_dir: str, period: str = "hou
         [(coef, se, coef - Z_975 * se, coef + Z_975 * se, periods["n"], drivers, periods["periods"], periods["single"])],
         "coef double, se double, ci_low double, ci_high double, n_obs bigint, n_drivers bigint, n_periods bigint, "
         "n_single_periods bigint")
+
+
+def rank_driver_premiums(rides: DataFrame, homes: DataFrame) -> DataFrame:
+    """Every driver's effect on fares against the average of their home city, and their rank there.
+
+    ``rides`` has driver_id, pickup_at, fare_usd and distance_mi; ``homes`` has
+    driver_id and home_city.  The model is fare ~ distance + driver + calendar
+    hour.  Driver effects compare only between drivers that a chain of shared
+    hours links, so premiums are given in the linked set with most rides (ties:
+    the smallest driver_id); other drivers, and those without a home city, have
+    none.  A city's average weighs drivers by their rides.
+    """
+    rows = rides.select("driver_id", F.date_trunc("hour", "pickup_at").alias("hour"), "fare_usd", "distance_mi")
+    fit = absorb_two_way(rows.dropna(), ["fare_usd", "distance_mi"], "driver_id", "hour")
+    counts = rides.groupBy("driver_id").agg(F.count(F.lit(1)).alias("n_rides"))
+    homes = homes.where(F.col("home_city").isNotNull()).dropDuplicates(["driver_id"])
+    drivers = written_table(counts.join(level_effects(fit, "fare_usd", "distance_mi"), "driver_id", "left")
+                            .join(fit.linked, "driver_id", "left").join(homes, "driver_id", "left"), "drivers")
+    main = (drivers.where(F.col("linked").isNotNull()).groupBy("linked").agg(F.sum("n_rides").alias("n"))
+            .orderBy(F.desc("n"), "linked").first())
+    compared = F.col("home_city").isNotNull() & F.col("linked").eqNullSafe(F.lit(main["linked"] if main else None).cast("long"))
+    inside = drivers.where(compared & F.col("linked").isNotNull())
+    typical = inside.groupBy("home_city").agg(
+        (F.sum(F.col("effect") * F.col("n_rides")) / F.sum("n_rides")).alias("typical"))
+    premiums = inside.join(typical, "home_city").select(
+        "home_city", (F.col("typical") - F.col("effect")).alias("below"), "driver_id")
+    ranked = ranked_position(premiums, ["home_city"], ["below", "driver_id"], "city_rank")
+    return drivers.join(ranked.select("driver_id", F.negative("below").alias("premium"), "city_rank"), "driver_id", "left").select(
+        "driver_id", "home_city", "n_rides", "premium", "city_rank")
+
+
+def driver_fixed_effect_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's fare premium, with distance and calendar hour held fixed, ranked within the home city."""
+    homes = read_table(spark, data_dir, "drivers").select("driver_id", F.col("city").alias("home_city"))
+    return rank_driver_premiums(load_current_rides(spark, data_dir), homes)

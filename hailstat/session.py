@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def recommended_builder(master: str = "local[*]", shuffle_partitions: int = 8):
@@ -42,3 +42,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/hailstat-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below the shared checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint, and Spark then knows the table's size,
+    so that it broadcasts small ones by itself.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
