@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 
 from hailstat.functions.cleaning import nan_to_null, standard_city
-from hailstat.operators.dedup import RIDE_COLUMNS, latest_per_key
+from hailstat.operators.dedup import RIDE_COLUMNS
+from hailstat.plans.live_tables import upsert_current_rides
 from hailstat.session import scratch_path
-from hailstat.sources.csv_io import file_stem, parse_csv_lines, read_csv_with_na, scan_csv_lines, write_csv_with_na
+from hailstat.sources.csv_io import (
+    check_headers,
+    file_stem,
+    parse_csv_lines,
+    read_csv_with_na,
+    scan_csv_lines,
+    write_csv_with_na,
+)
 from hailstat.sources.tables import read_table, table_path
 
 # Columns of a per-city ride export, typed; the city comes from the file name.
@@ -33,11 +41,12 @@ VALID_RATINGS = (3.0, 4.0, 5.0)
 def parse_city_folder(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
     """Every non-blank data line of the folder's CSV files, typed, with city and bad_reason.
 
-    One scan reads all files; each file's header aligns its fields by name.
-    With ``strict``, a NULL ride_id ('key') and a rating other than 3, 4 or
-    5 ('rating') also make a line bad.
+    One scan reads all files; each file's header aligns its fields by name and
+    must have every column.  With ``strict``, a NULL ride_id ('key') and a
+    rating other than 3, 4 or 5 ('rating') also make a line bad.
     """
     lines = scan_csv_lines(spark, folder)
+    check_headers(lines, CITY_FILE_SCHEMA)
     checks = [("rating", F.col("rider_rating").isNotNull() & ~F.col("rider_rating").isin(*VALID_RATINGS))] \
         if strict else []
     parsed = parse_csv_lines(lines, CITY_FILE_SCHEMA, "ride_id" if strict else None, checks)
@@ -45,22 +54,19 @@ def parse_city_folder(spark: SparkSession, folder: str, strict: bool = True) ->
     return parsed.withColumn("city", city)
 
 
-def ingest_city_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def ingest_city_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Read a folder of per-city ride CSVs into one typed table; bad lines are quarantined.
 
     Writes ``rides`` (good lines) and ``quarantine`` (source_path, line_no,
-    reason) below ``out_dir`` when given, and returns the good lines.
+    bad_reason) below ``out_dir`` and returns the good lines.
     """
     parsed = parse_city_folder(spark, folder, strict=True)
-    good = parsed.where(F.col("bad_reason").isNull()).select(
+    parsed.where(F.col("bad_reason").isNull()).select(
         "source_path", "line_no", "ride_id", "rider_id", "driver_id", "city", "pickup_at", "distance_mi",
-        "surge_mult", "rider_rating", "duration_min", "fare_usd")
-    if out_dir:
-        good.write.mode("errorifexists").parquet(f"{out_dir}/rides")
-        parsed.where(F.col("bad_reason").isNotNull()).select("source_path", "line_no", "bad_reason") \
-            .write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-        return spark.read.parquet(f"{out_dir}/rides")
-    return good
+        "surge_mult", "rider_rating", "duration_min", "fare_usd").write.parquet(f"{out_dir}/rides")
+    parsed.where(F.col("bad_reason").isNotNull()).select("source_path", "line_no", "bad_reason") \
+        .write.parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/rides")
 
 
 def city_folder_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,58 +163,6 @@ def run_rides_validation(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     return spark.read.parquet(f"{out_dir}/reason_counts")
 
 
-def _committed_versions(spark: SparkSession, target: str) -> list[tuple[int, str]]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        m = re.fullmatch(r"version=(\d+)", name)
-        if m and st.isDirectory():
-            committed = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-            out.append((int(m.group(1)), st.getPath().toString() if committed else ""))
-    return sorted(out)
-
-
-def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The current-rides rule: per ride_id keep the greatest ingested_at (never an older one)."""
-    incoming = batch.select(*RIDE_COLUMNS).withColumn("duration_min", nan_to_null("duration_min"))
-    both = incoming if current is None else current.select(*RIDE_COLUMNS).unionByName(incoming)
-    return latest_per_key(both, "ride_id", "ingested_at")
-
-
-def upsert_current_rides(spark: SparkSession, source: str | DataFrame, target: str) -> DataFrame:
-    """Merge a batch of the raw feed into the current-rides table at ``target``; returns the table.
-
-    The table is a series of immutable snapshot folders ``version=N``; a
-    snapshot counts only once Spark has committed it (``_SUCCESS``), so a
-    stopped run leaves the last committed snapshot in place and a re-run
-    writes a fresh one.  Because the merge keeps the greatest ingested_at
-    per ride, re-running a batch, reordering batches or splitting them
-    differently yields the same table.
-    """
-    batch = spark.read.parquet(source) if isinstance(source, str) else source
-    versions = _committed_versions(spark, target)
-    committed = [p for _, p in versions if p]
-    current = spark.read.parquet(committed[-1]) if committed else None
-    nxt = (versions[-1][0] + 1) if versions else 1
-    out = f"{target.rstrip('/')}/version={nxt:06d}"
-    merge_latest(current, batch).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
-
-
-def read_current_rides(spark: SparkSession, target: str) -> DataFrame:
-    """The latest committed snapshot of a current-rides table."""
-    committed = [p for _, p in _committed_versions(spark, target) if p]
-    if not committed:
-        raise FileNotFoundError(f"no committed snapshot under {target}")
-    return spark.read.parquet(committed[-1])
-
-
 def rides_current_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the whole raw feed into a current-rides table and return the final table."""
     return upsert_current_rides(spark, table_path(data_dir, "rides"), target or scratch_path(spark, "current-rides"))

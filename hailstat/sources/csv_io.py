@@ -3,19 +3,23 @@
 * :func:`write_csv_with_na` writes a table as header-led CSV files with
   missing values as ``NA`` and timestamps as ``YYYY-MM-DD HH:MM:SS[.ffffff]``.
 * :func:`scan_csv_lines` reads a folder of CSV files in one scan, one row
-  per line with its file's relative path and 1-based line number.
-* :func:`parse_csv_lines` splits lines with standard quoting, aligns fields
-  by each file's own header, types them and flags bad lines with a reason.
+  per line with its file's relative path, 1-based line number and fields.
+* :func:`parse_csv_lines` aligns fields by each file's own header, types them
+  and flags bad lines with a reason.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType, TimestampNTZType
 
-# Split on commas outside double quotes (standard CSV quoting).
-CSV_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+from hailstat.session import written_table
+
+# The inside of a quoted field, where a quote is written twice; a field without its closing quote ends with the line.
+QUOTED = r'"((?:[^"]++|"")*+)'
+# A comma and the field after it.
+NEXT_FIELD = f',({QUOTED}(?:"[^,]*|$)|[^,]*)'
 
 
 def timestamp_text(c: Column) -> Column:
@@ -64,20 +68,31 @@ def file_stem(path: Column) -> Column:
 
 
 def scan_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line of every ``*.csv`` file below ``folder``: source_path, line_no, line.
+    """One row per line of every ``*.csv`` file below ``folder``: source_path, line_no, fields.
 
-    Each file is read whole by one task (as for any non-splittable text) and
-    split into numbered lines; files are spread over tasks by Spark.  The
+    Spark cuts large files into blocks, so many tasks can read one file.  A
+    line's number is its place in its block plus the lines of the blocks before.
+    The lines are split once and stored below the checkpoint folder.  The
     trailing newline of a file does not make an extra line.
     """
     root = folder.rstrip("/")
-    files = (spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-             .select(F.col("_metadata.file_path").alias("_fp"), F.col("value")))
-    rel = F.url_decode(F.replace(F.regexp_replace(F.col("_fp"), r"^.*?" + _escape(root.split("://")[-1]) + "/", ""),
+    lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="*.csv", lineSep="\n")
+    lines = written_table(lines.select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"), csv_fields(F.regexp_replace("value", "\r$", "")).alias("fields")), "lines")
+    blocks = lines.groupBy("_file", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_file", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    rel = F.url_decode(F.replace(F.regexp_replace("_file", r"^.*?" + _escape(root.split("://")[-1]) + "/", ""),
                                  F.lit("+"), F.lit("%2B")))
-    lines = files.select(rel.alias("source_path"),
-                         F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("_i", "line"))
-    return lines.select("source_path", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
+    return lines.join(blocks, ["_file", "_block"]).select(
+        rel.alias("source_path"), (F.col("_id") + F.col("_shift") + 1).alias("line_no"), "fields")
+
+
+def csv_fields(line: Column) -> Column:
+    """The fields of one line with standard quoting: commas inside quotes belong to the field."""
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(NEXT_FIELD), F.lit(1)), _unquote)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def _escape(text: str) -> str:
@@ -88,46 +103,45 @@ def _escape(text: str) -> str:
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.replace(F.substring(field, 2, 2**31 - 1), F.lit('""'), F.lit('"'))
-    inner = F.regexp_replace(inner, '"$', "")
-    return F.when(quoted, inner).otherwise(field)
+    inside = F.regexp_extract(field, "^" + QUOTED, 1)
+    after = F.substring(field, F.length(inside) + 3, F.length(field))  # text behind the closing quote stays as it is
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
+
+
+def check_headers(lines: DataFrame, schema: StructType) -> None:
+    """Raise ``ValueError`` if a file's header lacks a column of ``schema``, naming the file and the columns."""
+    expected = F.array(*[F.lit(c) for c in schema.fieldNames()])
+    missing = F.array_except(expected, F.transform("fields", F.trim))
+    bad = lines.where(F.col("line_no") == 1).select("source_path", missing.alias("missing")).where(F.size("missing") > 0)
+    if (first := bad.orderBy("source_path").first()) is not None:
+        raise ValueError(f"the header of {first['source_path']} lacks {', '.join(first['missing'])}")
 
 
 def parse_csv_lines(lines: DataFrame, schema: StructType, key: str | None = None,
                     checks: list[tuple[str, Column]] = ()) -> DataFrame:
     """Type the data lines of header-led CSV files, aligning fields by each file's header.
 
-    ``lines`` has source_path, line_no and line.  Output: source_path,
+    ``lines`` has source_path, line_no and fields.  Output: source_path,
     line_no, every schema column, and ``bad_reason`` (NULL for good lines):
-    'fields' (count differs from the header), 'header' (a repeated header),
+    'header' (a repeated header), 'fields' (count differs from the header),
     'type:<col>' (a value that does not parse), 'key' (NULL ``key``), or the
     name of a failed extra check.  'NA' and empty fields are NULL.  Blank
     lines and the header lines themselves are dropped.
     """
-    headers = lines.where(F.col("line_no") == 1).select(
-        "source_path", F.col("line").alias("_header_line"),
-        F.transform(F.split("line", ","), lambda h: F.trim(h)).alias("_names"))
-    data = lines.where((F.col("line_no") > 1) & (F.trim("line") != ""))
-    data = data.join(headers, "source_path", "inner")
-    fields = F.transform(F.split(F.col("line"), CSV_FIELD_SPLIT), _unquote)
-    data = data.withColumn("_fields", fields)
-    ok_count = F.size("_fields") == F.size("_names")
-    data = data.withColumn("_m", F.when(ok_count, F.map_from_arrays("_names", "_fields")))
-    typed, flags = [], []
-    for f in schema.fields:
-        raw = F.col("_m").getItem(f.name)
-        raw = F.when(raw.isNull() | (raw == "") | (raw == "NA"), F.lit(None)).otherwise(raw)
-        val = raw.try_cast(f.dataType)
-        typed.append(val.alias(f.name))
-        flags.append((raw.isNotNull() & val.isNull()).alias(f"_bad_{f.name}"))
-    out = data.select("source_path", "line_no", "line", "_header_line", ok_count.alias("_ok"), *typed, *flags)
-    reason = F.when(F.col("line") == F.col("_header_line"), "header").when(~F.col("_ok"), "fields")
+    headers = lines.where(F.col("line_no") == 1).select("source_path", F.col("fields").alias("_header"), *[
+        F.array_position(F.transform("fields", F.trim), f.name).cast("int").alias(f"_at_{f.name}") for f in schema.fields])
+    blank = (F.size("fields") == 1) & (F.trim(F.col("fields")[0]) == "")
+    data = lines.where((F.col("line_no") > 1) & ~blank).join(headers, "source_path")
+    complete = F.size("fields") == F.size("_header")
+    typed, failed = {}, []
     for f in schema.fields:
-        reason = reason.when(F.col(f"_bad_{f.name}"), f"type:{f.name}")
-    if key:
-        reason = reason.when(F.col(key).isNull(), "key")
-    for name, cond in checks:
-        reason = reason.when(cond, name)
-    return out.withColumn("bad_reason", reason).drop(
-        "line", "_header_line", "_ok", *[f"_bad_{f.name}" for f in schema.fields])
+        at = F.col(f"_at_{f.name}")
+        raw = F.when(complete & (at > 0), F.get("fields", at - 1))
+        raw = F.when(~raw.isin("", "NA"), raw)
+        typed[f.name] = raw.try_cast(f.dataType)
+        failed.append(F.when(raw.isNotNull() & typed[f.name].isNull(), f"type:{f.name}"))
+    reason = F.coalesce(F.when(F.col("fields") == F.col("_header"), "header"), F.when(~complete, "fields"), *failed)
+    out = data.select("source_path", "line_no", *[c.alias(n) for n, c in typed.items()], reason.alias("_reason"))
+    rules = [("key", F.col(key).isNull())] if key else []
+    found = F.coalesce("_reason", *[F.when(cond, name) for name, cond in [*rules, *checks]])
+    return out.withColumn("bad_reason", found).drop("_reason")

@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hailstat.functions.cleaning import nan_to_null
-from hailstat.plans.ingest import read_current_rides, upsert_current_rides
+from hailstat.plans.live_tables import (
+    read_current_rides,
+    read_driver_days,
+    update_driver_days,
+    upsert_current_rides,
+)
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -119,17 +124,17 @@ def request_accept_rate(spark: SparkSession, feed: str, schema: StructType, out:
 
 def driver_daily_earnings(spark: SparkSession, feed: str, schema: StructType, target: str,
                           checkpoint: str) -> DataFrame:
-    """Per-driver daily fare totals that follow ride corrections.
+    """Per-driver daily fare totals that follow ride corrections as they arrive.
 
-    The per-ride state is the current-rides table itself: each micro-batch is
-    merged into it (a correction replaces the older version), and the daily
-    totals are the aggregate of that table, so a replaced version's
-    contribution is retracted.
+    Each micro-batch is merged into the rides at ``target``; the totals of the
+    affected days lose what a corrected ride had added and gain what it adds
+    now.  Both are committed together, so a replayed batch changes nothing.
     """
-    rides_upsert(spark, feed, schema, target, checkpoint)
-    cur = read_current_rides(spark, target)
-    return cur.groupBy("driver_id", F.to_date("pickup_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_rides"), F.sum("fare_usd").alias("total_fare"))
+    def sink(batch: DataFrame, epoch: int) -> None:
+        update_driver_days(spark, batch, target)
+
+    _run(read_feed(spark, feed, schema).writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink))
+    return read_driver_days(spark, target)
 
 
 def watermark_window_counts(spark: SparkSession, feed: str, schema: StructType, out: str, checkpoint: str,

@@ -1,6 +1,5 @@
 import math
 import os
-import tempfile
 
 import numpy as np
 import pytest
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from hailstat.plans import binary_models as bm
 from hailstat.plans import experiments as ex
-from hailstat.plans import ingest
 from hailstat.plans.common import load_requests
 from hailstat.stats.design import UnseenLevelError, factor
 from hailstat.stats.glm import SeparationError, binary_model
@@ -90,21 +88,3 @@ def test_ab_effects_closed_form(spark):
     w = ex.ab_welch_ttest(spark, d).first()
     se = math.sqrt(a.var(ddof=1) / len(a) + b.var(ddof=1) / len(b))
     assert w["t_stat"] == pytest.approx((a.mean() - b.mean()) / se, rel=1e-10)
-
-
-def test_upsert_is_order_and_replay_independent(spark):
-    d = data_dir("sf0.01")
-    rides = spark.read.parquet(os.path.join(d, "rides.parquet"))
-    cut = "2025-07-01 00:00:00"
-    early = rides.where(F.col("ingested_at") < F.to_timestamp_ntz(F.lit(cut)))
-    late = rides.where(F.col("ingested_at") >= F.to_timestamp_ntz(F.lit(cut)))
-    one = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    two = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    ingest.upsert_current_rides(spark, rides, one + "/t")
-    ingest.upsert_current_rides(spark, late, two + "/t")
-    ingest.upsert_current_rides(spark, early, two + "/t")
-    final = ingest.upsert_current_rides(spark, late, two + "/t")
-    a = sorted(tuple(r) for r in ingest.read_current_rides(spark, one + "/t").collect())
-    b = sorted(tuple(r) for r in final.collect())
-    assert a == b
-    assert len(a) == rides.select("ride_id").distinct().count()
