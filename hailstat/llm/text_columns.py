@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from hailstat.session import scratch_path
 
+SLICE_BYTES = 1 << 22
+
 
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``df`` has it (case ignored)."""
@@ -20,6 +24,17 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def _slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch with about ``SLICE_BYTES`` of text each, so that results take little memory at once."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy().astype(np.int64))
+    at = 0
+    while at < len(batch):
+        before = size[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(size, before + SLICE_BYTES, "right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def with_text_results(docs: DataFrame, text: str, compute: Callable[..., dict[str, pa.Array]],
                       fields: str, name: str, keep: list[str] | None = None, given: Column | None = None) -> DataFrame:
     """Add one struct column ``name`` that ``compute`` makes from a batch of texts.
@@ -40,9 +55,10 @@ def with_text_results(docs: DataFrame, text: str, compute: Callable[..., dict[st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = compute(*batch.columns[len(keep) :])
-            made = pa.StructArray.from_arrays([found[c] for c in names], names)
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], made], [*keep, name])
+            for part in _slices(batch, len(keep)):
+                found = compute(*part.columns[len(keep) :])
+                made = pa.StructArray.from_arrays([found[c] for c in names], names)
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], made], [*keep, name])
 
     return picked.mapInArrow(run, schema)
 

@@ -16,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts handled at once: enough to make array calls cheap, few enough that the
-# 8-byte arrays made from them stay below about 200 MB.  A longer text is a block of its own.
-BLOCK_BYTES = 1 << 21
+# 8-byte arrays made from them stay below about 100 MB.  A longer text is a block of its own.
+BLOCK_BYTES = 1 << 20
 
 # White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
