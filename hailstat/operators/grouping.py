@@ -178,16 +178,3 @@ def value_counts(df: DataFrame, columns: list[str], n_name: str = "n") -> DataFr
     keyed = counted.withColumn("_neg_n", F.negative(F.col(n_name)))
     ranked = global_row_index(keyed, ["_neg_n", *columns], "_idx")
     return ranked.select(*columns, n_name, (F.col("_idx") + 1).cast("int").alias("rank"))
-
-
-def group_apply_reducer(df: DataFrame, keys: list[str], value: str, fn, out_name: str,
-                        out_type: str = "double") -> DataFrame:
-    """A user reducer per group through a Series-to-scalar pandas UDF.
-
-    Each group is handed to one Python worker whole, so use it only where
-    groups are known to be small; the library's own reducers avoid it.
-    """
-    from pyspark.sql.functions import pandas_udf
-
-    reducer = pandas_udf(fn, out_type)
-    return df.groupBy(*keys).agg(reducer(col_of(value)).alias(out_name))
