@@ -27,10 +27,11 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# name, separator, then a quoted or bare literal; a quoted one ends on its line
+# name, separator, then a quoted or bare literal; a quoted one ends on its line.  Repeats never give
+# back what they took, so the search takes time in proportion to the text without limits on their length.
 PAIR = re.compile(
-    r"""(?<![A-Za-z0-9_.-])["']?([A-Za-z_][A-Za-z0-9_.-]{0,80})["']?[\x20\t]{0,8}(?::=|=>|=(?!=)|:)[\x20\t]{0,8}"""
-    r"""(?:"([^"\n]{1,4096})"|'([^'\n]{1,4096})'|([A-Za-z0-9+/_.=$@!%^&*~-]+))""")
+    r"""(?<![A-Za-z0-9_.-])["']?([A-Za-z_][A-Za-z0-9_.-]*+)["']?[\x20\t]*+(?::=|=>|=(?!=)|:)[\x20\t]*+"""
+    r"""(?:"([^"\n]++)"|'([^'\n]++)'|([A-Za-z0-9+/_.=$@!%^&*~-]++))""")
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_.]*\Z")
 
 # How surely a part of a name says that its value is secret.
