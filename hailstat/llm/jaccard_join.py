@@ -9,17 +9,23 @@ all its pairs from being shared; the prefix ends when the classes together
 exceed the differences that the threshold allows.)
 
 Equal sets are one class from the start.  Among the sets that share an index
-entry, each is first compared with the entry's most typical one.  Where this
-leaves sets of an entry in different components, they are joined by the
-differences from the typical set that they have in common.  So a large group
-of near copies costs about one comparison a member, and no link between
-different components is missed.
+entry, each is first compared with the entry's most typical one, and where
+this leaves sets of an entry in different components, with a few others of
+them.  That settles the many small entries whose sets met by chance.  In the
+rest, sets are joined by the differences from the typical set that they have in
+common.  So a large group of near copies costs a few comparisons a member, and
+no link between different components is missed.
+
+Before a set is fetched for a comparison, a sketch of it decides whether that is
+worth while: its n-grams counted in 256 buckets.  Two sets differ by at least as
+many n-grams as their bucket counts do.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +42,10 @@ TABLE_GRAMS = 1 << 21
 COUNT_AT_ONCE = 1 << 22
 FILTER_BITS = 1 << 19  # of each segment; a false positive costs time only
 
-INDEX = "n long, key long, singles array<struct<entry:long,place:int>>, pairs array<struct<entry:long,place:int>>"
+BUCKETS = 256  # of a set's sketch
+FURTHER_ROUNDS = 3  # each compares an entry's open sets with two of them
+
+INDEX = "n long, key long, sketch array<tinyint>, singles array<struct<entry:long,place:int>>, pairs array<struct<entry:long,place:int>>"
 
 
 def gram_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,6 +81,13 @@ def set_keys(text: np.ndarray, grams: np.ndarray, n_texts: int) -> np.ndarray:
     return mix(sums[cuts[1:]] - sums[cuts[:-1]] + np.diff(cuts).astype(np.uint64))
 
 
+def sketches(text: np.ndarray, grams: np.ndarray, n_texts: int) -> np.ndarray:
+    """How many of each text's n-grams fall in each bucket, 127 at most: one row a text."""
+    bucket = (mix(grams) >> np.uint64(64 - (BUCKETS.bit_length() - 1))).astype(np.int64)
+    counts = np.bincount(text * BUCKETS + bucket, minlength=n_texts * BUCKETS)
+    return np.minimum(counts, 127).astype(np.int8).reshape(n_texts, BUCKETS)
+
+
 def _ceil(percent: int, n: np.ndarray) -> np.ndarray:
     return -(-percent * n // 100)
 
@@ -182,7 +198,7 @@ def _indexed(docs: DataFrame, text: str, keep: list[str], name: str, size: int,
     shared = docs.sparkSession.sparkContext.broadcast((table, rank))
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
-        parts: dict[str, list[pa.Array]] = {"n": [], "key": [], "singles": [], "pairs": []}
+        parts: dict[str, list[pa.Array]] = {"n": [], "key": [], "sketch": [], "singles": [], "pairs": []}
         for block in blocks(texts):
             of, grams = gram_sets(block, size)
             n = np.bincount(of, minlength=block.n_texts)
@@ -192,11 +208,13 @@ def _indexed(docs: DataFrame, text: str, keep: list[str], name: str, size: int,
             singles, pairs = index_entries(of, grams, block.n_texts, percent, *shared.value)
             parts["n"].append(pa.array(n.astype(np.int64)))
             parts["key"].append(pa.array(keys.view(np.int64), mask=n == 0))
+            cuts = pa.array(np.arange(block.n_texts + 1, dtype=np.int32) * BUCKETS)
+            parts["sketch"].append(pa.ListArray.from_arrays(cuts, pa.array(sketches(of, grams, block.n_texts).ravel())))
             for column, found in (("singles", singles), ("pairs", pairs)):
                 own = first[found[0]]
                 parts[column].append(_lists(*(x[own] for x in found), block.n_texts))
         entry = pa.list_(pa.struct({"entry": pa.int64(), "place": pa.int32()}))
-        kinds = {"n": pa.int64(), "key": pa.int64(), "singles": entry, "pairs": entry}
+        kinds = {"n": pa.int64(), "key": pa.int64(), "sketch": pa.list_(pa.int8()), "singles": entry, "pairs": entry}
         return {c: pa.concat_arrays([*parts[c], pa.array([], kind)]) for c, kind in kinds.items()}
 
     return with_text_results(docs, text, compute, INDEX, name, keep)
@@ -241,16 +259,35 @@ def _with_sets(pairs: DataFrame, docs: DataFrame, text: str, size: int) -> DataF
     return pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")  # one shuffle, read twice
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
-    """Of the candidate pairs (a, b) of set keys, those whose sets are similar enough."""
+def _most_differences(n_a: Column, n_b: Column, percent: int) -> Column:
+    """How many n-grams at most are in one only of two similar sets of these sizes."""
+    return n_a + n_b - 2 * F.ceil((n_a + n_b) * percent / (100 + percent) - 1e-9)
+
+
+def _likely(pairs: DataFrame, indexed: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (a, b) without those whose sketches differ too much for similar sets."""
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    known = indexed.select("key", "n", "sketch").join(wanted, "key", "left_semi").groupBy("key").agg(
+        F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    both = pairs.join(known.toDF("a", "n_a", "sketch_a"), "a").join(known.toDF("b", "n_b", "sketch_b"), "b")
+    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.abs(x.cast("int") - y)),
+                        F.lit(0), lambda total, x: total + x)
+    return both.where(apart <= _most_differences(F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+
+
+def _verified(pairs: DataFrame, indexed: DataFrame, docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
+    """Of the candidate pairs (a, b) of set keys, those whose sets are similar enough."""
+    pairs = stored(_likely(pairs, indexed, percent), "likely")
     return _with_sets(pairs, docs, text, size).where(_similar(
         F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a"), F.size("grams_b"), percent)
     ).select("a", "b")
 
 
-def _links_by_differences(pairs: DataFrame, docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
-    """Links (a, b) among the sets ``a`` that share a typical set ``b``, and with it; ``own`` is a's component.
+def _by_differences(pairs: DataFrame, docs: DataFrame, text: str, size: int,
+                    percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) of the sets ``a`` with their typical set ``b``, and pairs of the sets ``a`` that share
+    one and may be similar; ``own`` is a's component.
 
     Each set is described by its differences from the typical set.  A set that
     is not similar to the typical one is similar to another only if the two
@@ -274,15 +311,24 @@ def _links_by_differences(pairs: DataFrame, docs: DataFrame, text: str, size: in
     prefixes = differences.select("hub", "key", "own", "n", "size", F.posexplode("prefix").alias("place", "part"))
     one, two = (prefixes.select("hub", "part", *[F.col(c).alias(f"{c}_{side}") for c in (
         "key", "own", "n", "size", "place")]) for side in "ab")
-    both = F.col("n_a") + F.col("n_b")
-    allowed = both - 2 * F.ceil(both * percent / (100 + percent) - 1e-9)
+    allowed = _most_differences(F.col("n_a"), F.col("n_b"), percent)
     shared = F.col("size_a") + F.col("size_b") - allowed  # twice the differences that they must share
     met = one.join(two, ["hub", "part"]).where(
         (F.col("key_a") < F.col("key_b")) & (F.col("own_a") != F.col("own_b"))
         & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
         & (2 * (F.col("size_a") - F.col("place_a")) >= shared) & (2 * (F.col("size_b") - F.col("place_b")) >= shared))
-    met = met.select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
-    return to_hub.unionByName(_verified(met, docs, text, size, percent))
+    return to_hub, met.select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
+
+
+def _open_entries(sets: DataFrame) -> DataFrame:
+    """The rows of entries in which sets of different components may still be similar, by their sizes, with
+    the entry's ``first`` and ``last`` set."""
+    one = F.struct("key", "own", "n")
+    entries = sets.groupBy("entry", "level").agg(
+        F.min("own").alias("_a"), F.max("own").alias("_b"), F.min("n").alias("_n"), F.max("most").alias("_most"),
+        F.min(one).alias("first"), F.max(one).alias("last"))
+    return stored(sets.join(entries.where("_a <> _b"), ["entry", "level"]).where(
+        "n <= _most AND most >= _n").drop("_a", "_b", "_n", "_most"), "others")
 
 
 def similar_sets(indexed: DataFrame, docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
@@ -307,8 +353,8 @@ def similar_sets(indexed: DataFrame, docs: DataFrame, text: str, size: int, perc
     hub = F.col("hub")
     first = members.where((F.col("key") != hub["key"]) & _may_match(
         F.col("n"), F.col("place"), hub["n"], hub["place"], percent))
-    links = stored(_verified(first.select(F.col("key").alias("a"), hub["key"].alias("b")), docs, text, size, percent),
-                   "links")
+    links = stored(_verified(first.select(F.col("key").alias("a"), hub["key"].alias("b")), indexed, docs, text, size,
+                             percent), "links")
     labels = connected_components(links)
 
     own = labels.toDF("key", "own")
@@ -320,14 +366,20 @@ def similar_sets(indexed: DataFrame, docs: DataFrame, text: str, size: int, perc
     level = F.floor(F.log("n") / math.log(100 / min(percent, 99)) + 1e-9)
     others = others.select(
         "entry", F.explode(F.array(level, level + 1)).alias("level"), "key", "hub_key", "own", "n", "most")
-    for _ in range(2):  # the second time without those that the first has shown to be alone
-        still_open = others.groupBy("entry", "level").agg(
-            F.min("own").alias("_a"), F.max("own").alias("_b"), F.min("n").alias("_n"), F.max("most").alias("_most"))
-        others = stored(others.join(still_open.where("_a <> _b"), ["entry", "level"]).where(
-            "n <= _most AND most >= _n").drop("_a", "_b", "_n", "_most"), "others")
-    left = stored(others.select(F.col("key").alias("a"), F.col("hub_key").alias("b"), "own").distinct(), "left")
-    late = _links_by_differences(left, docs, text, size, percent)
-    return connected_components(links.unionByName(late))
+    met = []
+    for _ in range(FURTHER_ROUNDS):
+        others = _open_entries(others)
+        other = F.col("other")
+        met.append(others.select("key", "own", "n", F.explode(F.array("first", "last")).alias("other")).where(
+            (F.col("own") != other["own"])
+            & (100 * F.least("n", other["n"]) >= percent * F.greatest("n", other["n"]))
+        ).select(F.col("key").alias("a"), other["key"].alias("b")))
+        others = others.where("key <> first.key AND key <> last.key").drop("first", "last")
+    left = stored(_open_entries(others).select(
+        F.col("key").alias("a"), F.col("hub_key").alias("b"), "own").distinct(), "left")
+    to_hub, by_differences = _by_differences(left, docs, text, size, percent)
+    late = _verified(reduce(DataFrame.unionByName, met, by_differences), indexed, docs, text, size, percent)
+    return connected_components(links.unionByName(to_hub).unionByName(late))
 
 
 def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 3,
@@ -360,7 +412,7 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     name = unused_name(docs, "found")
     indexed = stored(_indexed(docs, text, [doc_id], name, size, percent).select(
         F.col(doc_id).alias("id"), F.col(name)["key"].alias("key"), *[F.col(name)[c].alias(c) for c in (
-            "n", "singles", "pairs")]), "index")
+            "n", "sketch", "singles", "pairs")]), "index")
     labels = similar_sets(indexed, docs, text, size, percent)
     # only sets that are in a component, or that several rows have, can lose a row
     shared = indexed.where("key IS NOT NULL").groupBy("key").agg(
