@@ -72,13 +72,13 @@ def factor_name(column: str, level) -> str:
 def discover_levels(df: DataFrame, column: str, max_levels: int = 1000) -> list:
     """Sorted distinct non-null values of ``column`` (code-point order for strings); eager.
 
-    Raises if there are more than ``max_levels``; absorb such factors
-    instead of expanding them into dummy columns.
+    Raises if there are more than ``max_levels``; such a factor is for the
+    ``absorb`` argument of the least-squares fit, not for dummy columns.
     """
     vals = [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct()
             .limit(max_levels + 1).collect()]
     if len(vals) > max_levels:
-        raise ValueError(f"factor {column!r} has more than {max_levels} levels; absorb it instead")
+        raise ValueError(f"factor {column!r} has more than {max_levels} levels; fit it with absorb={column!r}")
     return sorted(vals)
 
 

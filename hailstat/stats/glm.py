@@ -22,13 +22,32 @@ from hailstat.functions.normal import normal_cdf, normal_hazard, normal_log_cdf
 from hailstat.stats.design import Design, build_design, check_known_levels, complete_cases, required_columns
 from hailstat.stats.distributions import norm_two_sided_p
 from hailstat.stats.linalg import pinv_with_rank
-from hailstat.stats.ols import _outer_sums, _unpack_sym, _x, linear_predictor, project
+from hailstat.stats.ols import _x, linear_predictor, project
 
 
 class SeparationError(RuntimeError):
     """No finite maximum-likelihood estimate exists (separation) or Newton failed to converge."""
 
 
+def _outer_sums(k: int, weight: Column | None = None, prefix: str = "g") -> list[Column]:
+    out = []
+    for i in range(k):
+        for j in range(i, k):
+            p = F.col(_x(i)) * F.col(_x(j))
+            if weight is not None:
+                p = p * weight
+            out.append(F.sum(p).alias(f"{prefix}_{i}_{j}"))
+    return out
+
+
+def _unpack_sym(row, k: int, prefix: str) -> np.ndarray:
+    m = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            m[i, j] = m[j, i] = row[f"{prefix}_{i}_{j}"] or 0.0
+    return m
+
+
 @dataclass
 class BinaryFit:
     names: list[str]

@@ -1,81 +1,71 @@
-"""Least squares on Spark: X'X by aggregation, a k-by-k solve on the driver.
-
-Pass 1 aggregates n, X'X and X'y (k(k+1)/2 + k sums, combined map-side).
-The driver solves with a pseudo-inverse that detects rank.  Pass 2
-aggregates the residual sum of squares, the centered total sum of squares
-and, for robust covariances, the leverage-weighted meat; a clustered
-covariance first sums the scores x·e per cluster (one shuffle of k numbers
-per cluster and partition) and then their outer products.  Only k-by-k
-summaries reach the driver, so its memory does not grow with the rows.
+"""Least squares on Spark by a tall-skinny QR decomposition.
+
+Each task reduces its rows (1, x, y) to one small triangular matrix with the
+same cross products, a few tasks merge these, and the driver merges what they
+leave.  The triangle holds everything a classical fit needs: coefficients,
+residual and total sums of squares.  X'X, whose condition number is the square
+of X's, is never formed, so nearly collinear columns keep their digits.
+
+Robust covariances take a second pass that sums leverage-weighted squares; a
+clustered one first sums the scores x·e per cluster (one shuffle of k numbers
+per cluster and partition).  Only k-by-k summaries reach the driver, so its
+memory does not grow with the rows.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstat.stats.design import Design, build_design, complete_cases
 from hailstat.stats.distributions import Z_975, norm_two_sided_p, t_ppf, t_two_sided_p
-from hailstat.stats.linalg import pinv_with_rank
+from hailstat.stats.linalg import merge_triangles, pinv_with_rank, solve_triangle, triangle
+
+ROBUST = {
+    "HC0": lambda lev: np.ones_like(lev),
+    "HC1": lambda lev: np.ones_like(lev),
+    "HC2": lambda lev: 1.0 / (1.0 - lev),
+    "HC3": lambda lev: 1.0 / (1.0 - lev) ** 2,
+}
+
+MERGE_TASKS = 8  # tasks that merge the summaries of all others before the driver does
 
 
 def _x(i: int) -> str:
     return f"_x{i}"
 
 
-# Above this many design columns, per-partition NumPy builds the k-by-k sums
-# (one small matrix per task, summed by Spark) instead of k² Column sums.
-WIDE_DESIGN = 12
-
-
-def _partition_sums(data: DataFrame, k: int, beta=None, bread=None, weight: str | None = None,
-                    ybar: float = 0.0) -> dict:
-    """Sum per-task NumPy partials: n, Σy, Σy², X'X, X'y; or with β the RSS, TSS and meat."""
-    import pandas as pd
-
-    xcols = [_x(i) for i in range(k)]
-    iu = np.triu_indices(k)
-    keys_sym = [f"{'g' if beta is None else 'm'}_{i}_{j}" for i, j in zip(*iu)]
-
-    def partial(batches):
-        acc_sym = np.zeros(len(keys_sym))
-        acc_vec = np.zeros(k)
-        n = sy = syy = rss = tss = 0.0
-        max_lev = 0.0
-        for pdf in batches:
-            X = pdf[xcols].to_numpy(dtype=float)
-            y = pdf["_y"].to_numpy(dtype=float)
-            n += len(y)
-            if beta is None:
-                acc_sym += (X.T @ X)[iu]
-                acc_vec += X.T @ y
-                sy += y.sum()
-                syy += y @ y
-            else:
-                e = y - X @ beta
-                rss += e @ e
-                tss += ((y - ybar) ** 2).sum()
-                if weight is not None:
-                    h = np.einsum("ij,jk,ik->i", X, bread, X)
-                    if len(h):
-                        max_lev = max(max_lev, float(h.max()))
-                    w = {"HC0": 1.0, "HC1": 1.0, "HC2": 1.0 / (1.0 - h), "HC3": 1.0 / (1.0 - h) ** 2}[weight]
-                    acc_sym += ((X * (e * e * w)[:, None]).T @ X)[iu]
-        names = keys_sym + [f"xy_{i}" for i in range(k)] + ["n", "sy", "syy", "rss", "tss", "max_lev"]
-        vals = list(acc_sym) + list(acc_vec) + [n, sy, syy, rss, tss, max_lev]
-        yield pd.DataFrame({"key": names, "v": vals})
-
-    rows = data.select("_y", *xcols).mapInPandas(partial, "key string, v double") \
-        .groupBy("key").agg(F.sum("v").alias("v"), F.max("v").alias("mx")).collect()
-    out = {r["key"]: r["v"] for r in rows}
-    if "max_lev" in out:
-        out["max_lev"] = next(r["mx"] for r in rows if r["key"] == "max_lev")
-    return out
+def reduce_rows(data: DataFrame, columns: list[str], summary: Callable[[np.ndarray], np.ndarray],
+                merge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray | None:
+    """One small array for all rows: ``summary`` of each batch's matrix, merged in tasks, then across them.
+
+    ``columns`` are doubles without nulls.  Gives None if there are no rows.
+    """
+    def folded(states: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for state in states:
+            total = state if total is None else merge(total, state)
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["state"])
+
+    def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return folded(summary(np.column_stack([c.to_numpy(zero_copy_only=False) for c in b.columns]))
+                      for b in batches if b.num_rows)
+
+    def of_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return folded(state.values.to_numpy() for b in batches for state in b.column(0))
+
+    tasks = data.select(*columns).mapInArrow(of_rows, "state array<double>")
+    rows = tasks.repartition(MERGE_TASKS).mapInArrow(of_states, "state array<double>").collect()
+    return reduce(merge, [np.array(r["state"]) for r in rows]) if rows else None
 
 
 def linear_predictor(beta, k: int) -> Column:
@@ -102,27 +92,6 @@ def quadratic_form(mat: np.ndarray, k: int) -> Column:
     return acc if acc is not None else F.lit(0.0)
 
 
-def _outer_sums(k: int, weight: Column | None = None, prefix: str = "g") -> list[Column]:
-    out = []
-    for i in range(k):
-        for j in range(i, k):
-            p = F.col(_x(i)) * F.col(_x(j))
-            if weight is not None:
-                p = p * weight
-            out.append(F.sum(p).alias(f"{prefix}_{i}_{j}"))
-    return out
-
-
-def _unpack_sym(row, k: int, prefix: str) -> np.ndarray:
-    m = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            v = row[f"{prefix}_{i}_{j}"] if isinstance(row, dict) else row[f"{prefix}_{i}_{j}"]
-            v = v or 0.0
-            m[i, j] = m[j, i] = v
-    return m
-
-
 @dataclass
 class LinearFit:
     """A fitted least-squares model: coefficients, covariance and fit summaries."""
@@ -141,7 +110,7 @@ class LinearFit:
     s2: float
     n_clusters: int | None = None
     design: Design | None = None
-    extras: dict = field(default_factory=dict)
+    absorbed: str | None = None
 
     @property
     def df_resid(self) -> int:
@@ -190,6 +159,8 @@ class LinearFit:
         """
         from hailstat.stats.design import check_known_levels
 
+        if self.absorbed:
+            raise ValueError(f"the effects of {self.absorbed!r} were absorbed, so rows cannot be predicted")
         check_known_levels(df, self.design)
         exprs = self.design.exprs
         proj = df.withColumns({_x(i): e for i, e in enumerate(exprs)})
@@ -227,111 +198,107 @@ def project(df: DataFrame, y: str | Column, design: Design, keep: list[str] = ()
 
 def ols(df: DataFrame, y: str, terms, intercept: bool = True, cov: str = "classical",
         cluster: str | None = None, cluster_dof: str = "columns", levels: dict | None = None,
-        persist: bool = True) -> LinearFit:
-    """Fit ``y ~ terms`` by least squares on complete cases; eager (two or three jobs).
+        persist: bool = True, absorb: str | None = None) -> LinearFit:
+    """Fit ``y ~ terms`` by least squares on complete cases; eager (one to three jobs).
 
     ``cov`` is ``classical``, ``HC0``-``HC3`` or ``cluster`` (with ``cluster``
     naming the cluster column).  For clusters the small-sample factor is
     G/(G−1)·(n−1)/(n−k), with k the column count (``cluster_dof="columns"``)
     or the rank (``"rank"``).  Normal inference for robust covariances,
     Student t for the classical one.
+
+    ``absorb`` names a column with any number of levels, whose effects are
+    removed instead of estimated: the other coefficients and their errors are
+    those of a fit with one dummy column per level.  There is no intercept
+    then, and R² is the share explained within the levels.
     """
     from hailstat.stats.design import required_columns
 
-    needed = [y] + required_columns(terms) + ([cluster] if cluster else [])
-    rows = complete_cases(df, needed)
-    design = build_design(rows, terms, intercept, levels)
-    keep = [cluster] if cluster else []
-    data = project(rows, y, design, keep)
+    extra = list(dict.fromkeys(c for c in (cluster, absorb) if c))
+    rows = complete_cases(df, [y] + required_columns(terms) + extra)
+    design = build_design(rows, terms, intercept and not absorb, levels)
+    data = project(rows, y, design, extra)
+    data = complete_cases(data, data.columns)
+    if absorb:
+        data = within_levels(data, absorb, len(design.names))
     if persist:
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return fit_projected(data, design, cov, cluster, cluster_dof)
+        return fit_projected(data, design, cov, cluster, cluster_dof, absorb)
     finally:
         if persist:
             data.unpersist()
 
 
+def within_levels(data: DataFrame, column: str, k: int) -> DataFrame:
+    """Projected rows as differences from the means of their level, with ``_share`` = 1 / rows of the level."""
+    values = ["_y", *[_x(i) for i in range(k)]]
+    means = data.groupBy(F.col(column).alias("_level")).agg(
+        (F.lit(1.0) / F.count(F.lit(1))).alias("_share"), *[F.avg(v).alias(f"_mean{v}") for v in values])
+    return data.join(means, F.col(column) == F.col("_level")).select(
+        *[c for c in data.columns if c not in values], "_share",
+        *[(F.col(v) - F.col(f"_mean{v}")).alias(v) for v in values])
+
+
 def fit_projected(data: DataFrame, design: Design, cov: str = "classical", cluster: str | None = None,
-                  cluster_dof: str = "columns") -> LinearFit:
+                  cluster_dof: str = "columns", absorb: str | None = None) -> LinearFit:
+    """Fit rows that :func:`project` made, which must have no nulls; see :func:`ols`."""
+    ctype = cov if cov in ("classical", "cluster") else cov.upper()
+    if ctype not in ("classical", "cluster", *ROBUST):
+        raise ValueError(f"unknown covariance {cov!r}")
+    if ctype == "cluster" and cluster is None:
+        raise ValueError("cov='cluster' needs a cluster column")
     k = len(design.names)
-    wide = k > WIDE_DESIGN
-    if wide:
-        g = _partition_sums(data, k)
-    else:
-        g = data.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("_y").alias("sy"),
-            F.sum(F.col("_y") * F.col("_y")).alias("syy"),
-            *_outer_sums(k),
-            *[F.sum(F.col(_x(i)) * F.col("_y")).alias(f"xy_{i}") for i in range(k)],
-        ).first()
-    n = int(g["n"])
-    if n == 0:
+    xs = [_x(i) for i in range(k)]
+    share = F.col("_share") if absorb else F.lit(0.0)
+    total = reduce_rows(data.withColumns({"_one": F.lit(1.0), "_share": share}), ["_share", "_one", *xs, "_y"],
+                        lambda rows: np.concatenate([[len(rows), rows[:, 0].sum()], triangle(rows[:, 1:]).ravel()]),
+                        lambda a, b: np.concatenate([a[:2] + b[:2], merge_triangles(a[2:], b[2:], k + 2)]))
+    if total is None:
         raise ValueError("no complete rows to fit")
-    xtx = _unpack_sym(g, k, "g")
-    xty = np.array([g[f"xy_{i}"] or 0.0 for i in range(k)])
-    bread, rank = pinv_with_rank(xtx)
-    beta = bread @ xty
-    ybar = g["sy"] / n
-    resid = F.col("_y") - linear_predictor(beta, k)
-    pass2 = [
-        F.sum(resid * resid).alias("rss"),
-        F.sum((F.col("_y") - F.lit(ybar)) * (F.col("_y") - F.lit(ybar))).alias("tss"),
-    ]
-    if cov.upper() in ("HC0", "HC1", "HC2", "HC3"):
-        lev = quadratic_form(bread, k)
-        w = {
-            "HC0": F.lit(1.0),
-            "HC1": F.lit(1.0),
-            "HC2": F.lit(1.0) / (F.lit(1.0) - lev),
-            "HC3": F.lit(1.0) / ((F.lit(1.0) - lev) * (F.lit(1.0) - lev)),
-        }[cov.upper()]
-        pass2 += _outer_sums(k, resid * resid * w, "m")
-        pass2.append(F.max(lev).alias("max_lev"))
-    if wide:
-        hc = cov.upper() if cov.upper() in ("HC0", "HC1", "HC2", "HC3") else None
-        s = _partition_sums(data, k, beta, bread, hc, ybar)
-    else:
-        s = data.agg(*pass2).first()
-    rss = float(s["rss"])
-    tss = float(s["tss"])
+    n, n_levels = int(total[0]), round(total[1])
+    corner = total[2:].reshape(k + 2, k + 2)
+    beta, root, rss = solve_triangle(corner[:, 1:-1], corner[:, -1])
+    bread = root @ root.T
+    rank = root.shape[1] + n_levels
+    tss = float(corner[1:, -1] @ corner[1:, -1])  # without the part along the column of ones
     df_resid = n - rank
     s2 = rss / df_resid if df_resid > 0 else float("nan")
     n_clusters = None
-    ctype = cov.upper() if cov.lower() != "classical" else "classical"
-    if cov.lower() == "classical":
+    if ctype == "classical":
         vcov = s2 * bread
-    elif ctype in ("HC0", "HC1", "HC2", "HC3"):
-        if ctype in ("HC2", "HC3") and s["max_lev"] is not None and s["max_lev"] >= 1.0 - 1e-12:
+    elif ctype in ROBUST:
+        weight = ROBUST[ctype]
+
+        def meat(rows: np.ndarray) -> np.ndarray:
+            z = rows[:, 2:] @ root
+            leverage = (z * z).sum(1) + rows[:, 0]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                e2 = (rows[:, 1] - rows[:, 2:] @ beta) ** 2 * weight(leverage)
+            return np.concatenate([[leverage.max()], ((z * e2[:, None]).T @ z).ravel()])
+
+        sums = reduce_rows(data.withColumn("_share", share), ["_share", "_y", *xs], meat,
+                           lambda a, b: np.concatenate([[max(a[0], b[0])], a[1:] + b[1:]]))
+        if ctype in ("HC2", "HC3") and sums[0] >= 1.0 - 1e-12:
             raise ValueError("a row has leverage 1; HC2/HC3 are undefined")
-        meat = _unpack_sym(s, k, "m")
-        vcov = bread @ meat @ bread
+        vcov = root @ sums[1:].reshape(root.shape[1], -1) @ root.T
         if ctype == "HC1":
             vcov = vcov * n / df_resid
-    elif cov.lower() == "cluster":
-        if cluster is None:
-            raise ValueError("cov='cluster' needs a cluster column")
-        scores = data.groupBy(cluster).agg(
-            *[F.sum(F.col(_x(i)) * resid).alias(_x(i)) for i in range(k)]
-        )
-        if wide:
-            c = _partition_sums(scores.withColumn("_y", F.lit(0.0)), k)
-            n_clusters = int(c["n"])
-            meat = _unpack_sym(c, k, "g")
-        else:
-            c = scores.agg(F.count(F.lit(1)).alias("G"), *_outer_sums(k, None, "u")).first()
-            n_clusters = int(c["G"])
-            meat = _unpack_sym(c, k, "u")
-        kk = k if cluster_dof == "columns" else rank
-        corr = (n_clusters / (n_clusters - 1.0)) * ((n - 1.0) / (n - kk)) if n_clusters > 1 else float("nan")
-        vcov = corr * (bread @ meat @ bread)
-        ctype = "cluster"
     else:
-        raise ValueError(f"unknown covariance {cov!r}")
-    tss_unc = float(g["syy"])
-    return LinearFit(design.names, beta, vcov, bread, rank, n, rss, tss, tss_unc,
-                     "Intercept" in design.names, ctype, s2, n_clusters, design)
+        residual = data.withColumn("_e", F.col("_y") - linear_predictor(beta, k))
+        scores = residual.groupBy(cluster).agg(*[F.sum(F.col(x) * F.col("_e")).alias(x) for x in xs])
+
+        def outer(rows: np.ndarray) -> np.ndarray:
+            z = rows @ root
+            return np.concatenate([[len(rows)], (z.T @ z).ravel()])
+
+        sums = reduce_rows(scores, xs, outer, np.add)
+        n_clusters = int(sums[0])
+        kk = k + n_levels if cluster_dof == "columns" else rank
+        corr = (n_clusters / (n_clusters - 1.0)) * ((n - 1.0) / (n - kk)) if n_clusters > 1 else float("nan")
+        vcov = corr * (root @ sums[1:].reshape(root.shape[1], -1) @ root.T)
+    return LinearFit(design.names, beta, vcov, bread, rank, n, rss, tss, float(corner[:, -1] @ corner[:, -1]),
+                     "Intercept" in design.names, ctype, s2, n_clusters, design, absorb)
 
 
 def coefficient_frame(spark: SparkSession, fit: LinearFit, stat_name: str, p_name: str,

@@ -156,3 +156,42 @@ def test_normal_cdf_column(spark):
     for x, p in zip(xs, got):
         want = 0.5 * math.erfc(-x / math.sqrt(2))
         assert p == pytest.approx(want, rel=1e-12, abs=1e-300)
+
+
+def test_nearly_collinear_columns_keep_their_digits(spark):
+    from hailstat.stats.ols import ols
+
+    rng = np.random.default_rng(5)
+    a, noise = rng.normal(size=3000), rng.normal(size=3000)
+    b = a + 1e-7 * noise  # the cross products of a and b agree in all but their last digits
+    y = 2 * a - b + rng.normal(size=3000)
+    X = np.column_stack([np.ones(3000), a, b])
+    want = np.linalg.lstsq(X, y, rcond=None)[0]
+    rows = [tuple(map(float, r)) for r in zip(y, a, b, strict=True)]
+    fit = ols(spark.createDataFrame(rows, "y double, a double, b double").repartition(7), "y", ["a", "b"])
+    assert fit.rank == 3
+    assert fit.beta == pytest.approx(want, rel=1e-5)
+    e = y - X @ want
+    assert fit.rss == pytest.approx(e @ e, rel=1e-10)
+    assert fit.tss == pytest.approx(((y - y.mean()) ** 2).sum(), rel=1e-10)
+
+
+@pytest.mark.parametrize("cov", ["classical", "HC1", "HC3", "cluster"])
+def test_absorbed_factor_equals_dummy_columns(spark, cov):
+    from hailstat.stats.design import factor
+    from hailstat.stats.ols import ols
+
+    rng = np.random.default_rng(9)
+    level = np.concatenate([rng.integers(0, 40, 500), np.arange(40), np.arange(40)])
+    x = rng.normal(size=len(level)) + level / 10
+    y = 3 * x + np.sin(level) + rng.normal(size=len(level))
+    rows = [(float(p), float(q), int(g), int(i % 23)) for i, (p, q, g) in enumerate(zip(y, x, level, strict=True))]
+    df = spark.createDataFrame(rows, "y double, x double, g int, team int")
+    cluster = "team" if cov == "cluster" else None
+    dummies = ols(df, "y", ["x", factor("g")], cov=cov, cluster=cluster)
+    absorbed = ols(df, "y", ["x"], cov=cov, cluster=cluster, absorb="g")
+    assert (absorbed.rank, absorbed.n_obs) == (dummies.rank, dummies.n_obs)
+    assert absorbed.coef("x") == pytest.approx(dummies.coef("x"), rel=1e-9)
+    assert absorbed.stderr("x") == pytest.approx(dummies.stderr("x"), rel=1e-9)
+    with pytest.raises(ValueError, match="absorbed"):
+        absorbed.predictions(df)
