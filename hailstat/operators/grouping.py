@@ -2,8 +2,7 @@
 
 Every reducer here is partial-aggregatable (map-side combine before the
 shuffle), so a group holding a third of all rows costs no more than a small
-one.  Exact quantiles use ``percentile``, whose buffer holds one entry per
-distinct value of a group, not one per row.
+one.  Exact quantiles are selected, see :mod:`hailstat.operators.selection`.
 """
 
 from __future__ import annotations
@@ -12,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailstat.functions.cleaning import col_of
+from hailstat.operators.selection import exact_quantiles
+from hailstat.session import written_table
 
 
 def group_share(df: DataFrame, keys: list[str], flag: Column, n_name: str, k_name: str,
@@ -24,14 +25,6 @@ def group_share(df: DataFrame, keys: list[str], flag: Column, n_name: str, k_nam
     )
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
-    """Exact linearly interpolated quantiles per group (position q·(n−1))."""
-    names = list(probs)
-    q = F.percentile(F.col(value), [float(probs[n]) for n in names])
-    out = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(q.alias("_q"))
-    return out.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-
-
 def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
                      rank_error: float = 0.01) -> DataFrame:
     """Quantiles from Spark's mergeable sketch, each an observed value within the rank error.
@@ -54,7 +47,7 @@ def box_stats(df: DataFrame, keys: list[str], value: str, whisker: float = 1.5)
     broadcasts it) and reduces whiskers and outliers with conditional min,
     max and count.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*keys, value)
+    vals = written_table(df.where(F.col(value).isNotNull()).select(*keys, value), "box-values")
     quart = exact_quantiles(vals, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns(
         {

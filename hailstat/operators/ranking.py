@@ -12,8 +12,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 
 def top_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int,
@@ -117,6 +121,40 @@ def global_row_index(df: DataFrame, order: list[str], index_name: str = "row_ind
     return out.withColumn(index_name, F.col("_pos") - 1).drop("_pos")
 
 
+def with_previous(df: DataFrame, order: list[str], value: str, name: str = "previous",
+                  num_partitions: int | None = None) -> DataFrame:
+    """Add the ``value`` of the row before each row under ``order``; the very first row has null.
+
+    ``order`` must end in a unique column.  Rows are range-partitioned and
+    sorted once and looked at in place: only the last value of each partition
+    travels, to the first row of the next one that has rows.
+    """
+    spark = df.sparkSession
+    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = _reliable_checkpoint(spark, df.repartitionByRange(n_parts, *[F.col(c) for c in order])
+                                   .sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id()))
+    schema = StructType([*ordered.schema.fields, StructField("_before", ordered.schema[value].dataType),
+                         StructField("_leads", BooleanType())])
+
+    def shifted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            column = batch.column(value)
+            head = pa.nulls(1, column.type) if last is None else last
+            leads = pa.array([last is None] + [False] * (batch.num_rows - 1))
+            before = pa.concat_arrays([head, column.slice(0, batch.num_rows - 1)])
+            last = column.slice(batch.num_rows - 1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, before, leads], [*batch.schema.names, "_before", "_leads"])
+
+    edges = ordered.groupBy("_part").agg(F.max_by(value, F.struct(*order)).alias("_edge"))
+    edges = edges.select(F.lead("_part").over(Window.orderBy("_part")).alias("_part"), "_edge")  # a row a partition
+    found = F.when(F.col("_leads"), F.col("_edge")).otherwise(F.col("_before"))
+    return ordered.mapInArrow(shifted, schema).join(F.broadcast(edges), "_part", "left").select(
+        *df.columns, found.alias(name))
+
+
 def _reliable_checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
     from hailstat.session import checkpoint_dir
 

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstat.functions.calendar import month_start
+from hailstat.operators.selection import exact_quantiles
 from hailstat.plans.common import CURRENT_RIDES_SQL, load_current_rides
 from hailstat.plans.ride_reshape import FARE_CAP_START
-from hailstat.session import scratch_path
+from hailstat.session import scratch_path, written_table
 from hailstat.sources.tables import read_table
 from hailstat.stats.absorb import absorb_two_way
 from hailstat.stats.design import factor
@@ -39,12 +40,17 @@ def audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_disparity_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median, std and count of fare per mile for high-minority zones against the others."""
-    rows = audit_rows(spark, data_dir).where(F.col("fare_per_mile").isNotNull())
+    return _fare_per_mile_summary(audit_rows(spark, data_dir))
+
+
+def _fare_per_mile_summary(rows: DataFrame) -> DataFrame:
+    rows = written_table(rows.where(F.col("fare_per_mile").isNotNull()).select("high_min", "fare_per_mile"),
+                         "fare-per-mile")
     v = F.col("fare_per_mile")
-    return rows.groupBy("high_min").agg(
-        F.avg(v).alias("mean"), F.percentile(v, 0.5).alias("median"), F.stddev_samp(v).alias("std"),
-        F.count(v).alias("count"),
-    )
+    median = exact_quantiles(rows, ["high_min"], "fare_per_mile", {"median": 0.5})
+    others = rows.groupBy("high_min").agg(
+        F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.count(v).alias("count"))
+    return others.join(median, "high_min").select("high_min", "mean", "median", "std", "count")
 
 
 ZONE_DISPARITY_RAW_SQL = f"""
@@ -100,13 +106,7 @@ def zone_disparity_audit(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def zone_disparity_raw_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw summary over the audit's model rows (duration present), as the audit reports it."""
-    rows = audit_rows(spark, data_dir).where(
-        F.col("duration_min").isNotNull() & F.col("fare_per_mile").isNotNull())
-    v = F.col("fare_per_mile")
-    return rows.groupBy("high_min").agg(
-        F.avg(v).alias("mean"), F.percentile(v, 0.5).alias("median"), F.stddev_samp(v).alias("std"),
-        F.count(v).alias("count"),
-    )
+    return _fare_per_mile_summary(audit_rows(spark, data_dir).where(F.col("duration_min").isNotNull()))
 
 
 def zone_did_clustered(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstat.operators.ranking import global_row_index, ranked_position
+from hailstat.operators.ranking import ranked_position, with_previous
 from hailstat.plans.common import CURRENT_RIDES_SQL, STANDARD_CITY_SQL, load_current_rides, with_standard_city
 from hailstat.session import written_table
 from hailstat.sources.tables import read_table
@@ -74,17 +74,13 @@ def fare_fitted_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Durbin-Watson (residuals in pickup order), skewness, excess kurtosis and Jarque-Bera.
 
-    Residuals are numbered in (pickup_at, ride_id) order by the distributed
-    row index and each is joined to its predecessor, so the lag needs no
-    single-task window.
+    Each residual is compared with the one before it, found in place among
+    sorted rows, so the lag needs no single-task window and no join of all rows.
     """
-    res, n = _fitted_frame(spark, data_dir)
-    idx = global_row_index(res.select("ride_id", "pickup_at", "residual"), ["pickup_at", "ride_id"], "i")
-    prev = idx.select((F.col("i") + 1).alias("i"), F.col("residual").alias("prev"))
-    dw_num = idx.join(prev, "i", "inner").agg(
-        F.sum((F.col("residual") - F.col("prev")) * (F.col("residual") - F.col("prev"))).alias("num")
-    ).first()["num"] or 0.0
-    mom = res.agg(
+    res, _ = _fitted_frame(spark, data_dir)
+    step = F.col("residual") - F.col("previous")
+    mom = with_previous(res.select("ride_id", "pickup_at", "residual"), ["pickup_at", "ride_id"], "residual").agg(
+        F.coalesce(F.sum(step * step), F.lit(0.0)).alias("steps"),
         F.sum(F.col("residual") * F.col("residual")).alias("ss"),
         F.skewness("residual").alias("s"),
         F.kurtosis("residual").alias("k"),
@@ -93,7 +89,7 @@ def fare_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     s, k = float(mom["s"]), float(mom["k"])
     jb = mom["n"] / 6.0 * (s * s + k * k / 4.0)
     return spark.createDataFrame(
-        [(dw_num / mom["ss"], s, k, jb, math.exp(-jb / 2.0), int(mom["n"]))],
+        [(mom["steps"] / mom["ss"], s, k, jb, math.exp(-jb / 2.0), int(mom["n"]))],
         "durbin_watson double, skewness double, kurtosis double, jarque_bera double, jb_p_value double, "
         "n_obs bigint",
     )

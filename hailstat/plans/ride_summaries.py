@@ -25,6 +25,7 @@ from hailstat.operators.grouping import (
 )
 from hailstat.operators.reshape import pivot_count
 from hailstat.plans.common import CURRENT_RIDES_SQL, load_current_rides
+from hailstat.session import written_table
 from hailstat.sources.tables import RIDE_HAILING_TABLES, read_table
 
 # Hours of the morning and evening commute peaks.
@@ -226,7 +227,8 @@ _DECILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 def city_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact interpolated 10th, 50th and 90th fare percentiles per city."""
-    return exact_quantiles(_rides_with_city(spark, data_dir), ["city"], "fare_usd", _DECILES)
+    fares = written_table(_rides_with_city(spark, data_dir).select("city", "fare_usd"), "city-fares")
+    return exact_quantiles(fares, ["city"], "fare_usd", _DECILES)
 
 
 CITY_FARE_QUANTILES_SQL = f"""
