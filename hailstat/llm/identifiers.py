@@ -64,6 +64,9 @@ def running_greatest(values: Column) -> Column:
     return F.flatten(F.zip_with(parts, before, lambda p, b: F.transform(p, lambda x: F.greatest(x, b))))
 
 
+_LAST_WORD = r"(?s)^.*(?<!\S)(\S++)\s*+$"  # searched from the end, so that long texts take one pass
+
+
 def _scan(text: Column, pattern: str) -> Column:
     """Leftmost matches that do not overlap: array of (size, value, before), ``size`` counting from the last
     match's end and ``before`` being the word ahead."""
@@ -72,9 +75,8 @@ def _scan(text: Column, pattern: str) -> Column:
     return F.zip_with(
         F.regexp_extract_all(found, F.lit(whole), F.lit(0)), F.regexp_extract_all(found, F.lit(whole), F.lit(1)),
         lambda part, value: F.struct(
-            F.length(part).cast("long").alias("size"), value.alias("value"), F.lower(F.regexp_extract(F.substring(
-                F.substring(part, F.lit(1), F.length(part) - F.length(value)), -40, 40), r"(\S+)\s*$", 1)
-            ).alias("before")))
+            F.length(part).cast("long").alias("size"), value.alias("value"), F.lower(F.regexp_extract(
+                F.substring(part, F.lit(1), F.length(part) - F.length(value)), _LAST_WORD, 1)).alias("before")))
 
 
 def _placed(scanned: Column, ends: Column) -> Column:
@@ -139,29 +141,34 @@ def learn_patterns(marked: DataFrame, name: str, rounds: int = 3, least_score: f
     """(before, kind, score): words that introduce identifiers, with the kind they introduce most.
 
     A pattern's score is the mean score of the different identifiers after it,
-    with one more that scores nothing.  A seed scores 1; any other identifier
-    scores as its best pattern did in the round before.  A pattern needs
-    ``least_seeds`` different seeds of its kind.
+    with one more that scores nothing.  It holds once ``least_seeds`` of them
+    are sure, that is, of its kind with ``least_score`` or more.  An identifier
+    in a fixed format scores 1; any other takes the score and kind of the best
+    pattern that held in the round before, and so can make a further word a pattern.
     """
     edges = [marked.select(F.explode(F.col(name)[part]).alias("m")).select(
         "m.before", F.xxhash64("m.value").alias("value"),
-        (F.col("m.kind") if part == "seeds" else F.lit(None).cast("int")).alias("kind")) for part in ("seeds", "others")]
+        (F.col("m.kind") if part == "seeds" else F.lit(None).cast("int")).alias("seed")) for part in ("seeds", "others")]
     graph = stored(edges[0].unionByName(edges[1]).where("before <> ''").groupBy("before", "value").agg(
-        F.max("kind").alias("kind")), "patterns")
-    known = graph.groupBy("value").agg(F.when(F.max("kind").isNotNull(), 1.0).otherwise(0.0).alias("score"))
+        F.max("seed").alias("seed")), "patterns")
+
+    def patterns(known: DataFrame) -> DataFrame:
+        by_kind = graph.join(known, "value").groupBy("before", "kind").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("score").alias("total"),
+            F.count_if(F.col("score") >= least_score).alias("sure"))
+        return by_kind.groupBy("before").agg(
+            (F.sum("total") / (F.sum("n") + 1)).alias("score"),
+            F.max(F.when(F.col("kind").isNotNull(), F.struct("sure", "kind"))).alias("most"),
+        ).where(F.col("most.sure") >= least_seeds).select("before", "most.kind", "score")
+
+    seeds = graph.groupBy("value").agg(F.max("seed").alias("kind"))
+    known = seeds.withColumn("score", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0))
     for _ in range(rounds):
-        patterns = graph.join(known, "value").groupBy("before").agg(
-            (F.sum("score") / (F.count(F.lit(1)) + 1)).alias("good"))
-        again = graph.join(patterns, "before").groupBy("value").agg(
-            F.when(F.max("kind").isNotNull(), 1.0).otherwise(F.max("good")).alias("score"))
-        known = stored(again, "scores")
-    final = graph.join(known, "value").groupBy("before").agg(
-        (F.sum("score") / (F.count(F.lit(1)) + 1)).alias("score"))
-    kinds = graph.where("kind IS NOT NULL").groupBy("before", "kind").agg(F.count(F.lit(1)).alias("n")).groupBy(
-        "before").agg(F.max(F.struct("n", "kind")).alias("most"))
-    return final.join(kinds, "before").where(
-        (F.col("score") >= least_score) & (F.col("most.n") >= least_seeds)).select(
-        "before", "most.kind", "score")
+        best = graph.join(patterns(known), "before", "left").groupBy("value").agg(
+            F.max("seed").alias("seed"), F.max(F.when(F.col("kind").isNotNull(), F.struct("score", "kind"))).alias("best"))
+        known = stored(best.select("value", F.coalesce("seed", "best.kind").alias("kind"), F.when(
+            F.col("seed").isNotNull(), 1.0).otherwise(F.coalesce("best.score", F.lit(0.0))).alias("score")), "scores")
+    return patterns(known).where(F.col("score") >= least_score)
 
 
 def _numbered(marked: DataFrame, row: str) -> DataFrame:
