@@ -17,14 +17,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstat.llm.labelled import held_out, labelled_sample
-from hailstat.llm.perplexity import SYMBOL_OF, SYMBOLS
 from hailstat.llm.text_columns import documents, with_text_results
-from hailstat.llm.word_arrays import Block, blocks, hash_ranges, mix, words_of
+from hailstat.llm.word_arrays import SPACES, Block, blocks, hash_ranges, mix, words_of
 
 PASSAGE_WORDS = 64
+
+# Kinds of bytes that a passage's mix is made of: each of a-z, and six more.
+SYMBOLS = 32
+SPACE, DIGIT, CAPITAL, PUNCTUATION, SIGN, OTHER = range(26, 32)
 TRAITS = SYMBOLS + 4
 
 
+def _symbol_table() -> np.ndarray:
+    table = np.full(256, OTHER, np.uint32)
+    table[:128] = SIGN
+    table[97:123] = np.arange(26)
+    table[65:91] = CAPITAL
+    table[48:58] = DIGIT
+    table[list(b".,;:?!'\"()-")] = PUNCTUATION
+    table[list(SPACES)] = SPACE
+    return table
+
+
+SYMBOL_OF = _symbol_table()
+
+
 def passages(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Traits of every passage and the index of its text; a text without words is one passage of zeros.
 

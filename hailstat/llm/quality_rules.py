@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstat.llm.perplexity import count_grams, fit_model, log_likelihoods
+from hailstat.llm.perplexity import NgramModel, count_grams, fit_model, log_likelihoods
 from hailstat.llm.text_columns import documents, stored, unused_name, with_text_results
 from hailstat.llm.word_arrays import Block, blocks, combine, hash_ranges, mix, text_sums, words_of
 
@@ -71,7 +71,7 @@ def repeated_window_words(block: Block, text: np.ndarray, hashes: np.ndarray) ->
     return text_sums(block, text[np.cumsum(cover[:-1]) > 0])
 
 
-def measure(texts: pa.Array, table: np.ndarray) -> dict[str, pa.Array]:
+def measure(texts: pa.Array, model: NgramModel) -> dict[str, pa.Array]:
     """The counts and the log-likelihood that the rules need, for each text."""
     parts = []
     for block in blocks(texts):
@@ -86,7 +86,7 @@ def measure(texts: pa.Array, table: np.ndarray) -> dict[str, pa.Array]:
             _per_text(block, _SYMBOLS[block.data]),
             repeated_lines(block, words.start),
             repeated_window_words(block, words.text, hash_ranges(block, words.start, words.end)),
-            log_likelihoods(block, table),
+            log_likelihoods(block, model),
             np.diff(block.offsets),
         ))
     names = [f.split()[0] for f in MEASURES.split(", ")]
@@ -111,14 +111,10 @@ def apply_rules(docs: DataFrame, text: str = "text", lang: str = "lang", keep: l
     null ids are judged row by row.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    counted = count_grams(docs, text).toPandas()
-    model = spark.sparkContext.broadcast(fit_model(counted["gram"].to_numpy(), counted["n"].to_numpy()))
-    tables: dict[str, np.ndarray] = {}
+    model = spark.sparkContext.broadcast(fit_model(stored(count_grams(docs, text), "grams")))
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
-        if "p" not in tables:
-            tables["p"] = model.value.table()
-        return measure(texts, tables["p"])
+        return measure(texts, model.value)
 
     keep = docs.columns if keep is None else keep
     language = unused_name(docs, "language")
