@@ -49,14 +49,15 @@ def _latest_epoch(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(epochs[-1][1])
 
 
-def city_hourly_counts(spark: SparkSession, feed: str, schema: StructType, out: str, checkpoint: str) -> DataFrame:
+def city_hourly_counts(spark: SparkSession, feed: str, schema: StructType, out: str, checkpoint: str,
+                       files_per_batch: int = 1) -> DataFrame:
     """Distinct rides per (city, pickup hour), updated as late and repeated rows arrive.
 
     Repeats of a ride in the same (city, hour) are dropped with streaming
     deduplication state; there is no watermark, so a late row still updates
     its hour.  The result table is rewritten per micro-batch (complete mode).
     """
-    rows = read_feed(spark, feed, schema).where(F.col("city").isNotNull()).select(
+    rows = read_feed(spark, feed, schema, files_per_batch).where(F.col("city").isNotNull()).select(
         "city", F.date_trunc("hour", "pickup_at").cast("timestamp_ntz").alias("window_start"), "ride_id")
     counts = rows.dropDuplicates(["city", "window_start", "ride_id"]).groupBy("city", "window_start").agg(
         F.count(F.lit(1)).alias("n_rides"))
@@ -69,13 +70,13 @@ def city_hourly_counts(spark: SparkSession, feed: str, schema: StructType, out:
 
 
 def late_ride_quarantine(spark: SparkSession, feed: str, schema: StructType, out: str, checkpoint: str,
-                         late_after_hours: float = 2.0) -> DataFrame:
+                         late_after_hours: float = 2.0, files_per_batch: int = 1) -> DataFrame:
     """Split the feed into on-time rows and rows arriving more than ``late_after_hours`` after pickup.
 
     Both tables are written per epoch with overwrite, so each row lands once
     even when a micro-batch is replayed after a failure.  Returns the late rows.
     """
-    rows = read_feed(spark, feed, schema).withColumn("duration_min", nan_to_null("duration_min"))
+    rows = read_feed(spark, feed, schema, files_per_batch).withColumn("duration_min", nan_to_null("duration_min"))
     delay_us = F.timestamp_diff("MICROSECOND", F.col("pickup_at"), F.col("ingested_at"))
     late = delay_us > F.lit(int(late_after_hours * 3600 * 1_000_000))
 
@@ -88,13 +89,14 @@ def late_ride_quarantine(spark: SparkSession, feed: str, schema: StructType, out
     return spark.read.parquet(f"{out}/late").drop("epoch")
 
 
-def rides_upsert(spark: SparkSession, feed: str, schema: StructType, target: str, checkpoint: str) -> DataFrame:
+def rides_upsert(spark: SparkSession, feed: str, schema: StructType, target: str, checkpoint: str,
+                 files_per_batch: int = 1) -> DataFrame:
     """Merge each micro-batch of the feed into the current-rides table at ``target``.
 
     The merge keeps the greatest ingested_at per ride, so a replayed batch
     changes nothing; the checkpoint records which files were merged.
     """
-    rows = read_feed(spark, feed, schema)
+    rows = read_feed(spark, feed, schema, files_per_batch)
 
     def sink(batch: DataFrame, epoch: int) -> None:
         upsert_current_rides(spark, batch, target)
@@ -103,12 +105,13 @@ def rides_upsert(spark: SparkSession, feed: str, schema: StructType, target: str
     return read_current_rides(spark, target)
 
 
-def request_accept_rate(spark: SparkSession, feed: str, schema: StructType, out: str, checkpoint: str) -> DataFrame:
+def request_accept_rate(spark: SparkSession, feed: str, schema: StructType, out: str, checkpoint: str,
+                        files_per_batch: int = 1) -> DataFrame:
     """Acceptance rate per city over one-hour windows sliding every fifteen minutes.
 
     Exact repeats of a request are dropped with streaming deduplication state.
     """
-    rows = read_feed(spark, feed, schema).where(F.col("city").isNotNull()).dropDuplicates()
+    rows = read_feed(spark, feed, schema, files_per_batch).where(F.col("city").isNotNull()).dropDuplicates()
     w = F.window("requested_at", "1 hour", "15 minutes")
     agg = rows.groupBy("city", w.alias("w")).agg(
         F.count(F.lit(1)).alias("n_requests"), F.count_if(F.col("accepted") == 1).alias("n_accepted"))
@@ -123,7 +126,7 @@ def request_accept_rate(spark: SparkSession, feed: str, schema: StructType, out:
 
 
 def driver_daily_earnings(spark: SparkSession, feed: str, schema: StructType, target: str,
-                          checkpoint: str) -> DataFrame:
+                          checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Per-driver daily fare totals that follow ride corrections as they arrive.
 
     Each micro-batch is merged into the rides at ``target``; the totals of the
@@ -133,19 +136,19 @@ def driver_daily_earnings(spark: SparkSession, feed: str, schema: StructType, ta
     def sink(batch: DataFrame, epoch: int) -> None:
         update_driver_days(spark, batch, target)
 
-    _run(read_feed(spark, feed, schema).writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink))
+    _run(read_feed(spark, feed, schema, files_per_batch).writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink))
     return read_driver_days(spark, target)
 
 
 def watermark_window_counts(spark: SparkSession, feed: str, schema: StructType, out: str, checkpoint: str,
-                            watermark: str = "2 hours") -> DataFrame:
+                            watermark: str = "2 hours", files_per_batch: int = 1) -> DataFrame:
     """Hourly counts of distinct rides per city, finalized when the event-time watermark passes the hour.
 
     Rides arriving after the watermark (max pickup seen minus ``watermark``)
     has passed their hour are dropped; windows still open at the end of the
     available data are not emitted yet (append mode).
     """
-    rows = read_feed(spark, feed, schema).where(F.col("city").isNotNull()) \
+    rows = read_feed(spark, feed, schema, files_per_batch).where(F.col("city").isNotNull()) \
         .withColumn("event_time", F.col("pickup_at").cast("timestamp"))
     # repeats and corrections keep their pickup time, so the state of seen rides expires with the watermark
     rides = rows.withWatermark("event_time", watermark).dropDuplicates(["ride_id", "event_time"])
