@@ -35,23 +35,25 @@ def merge_rides(store: PartStore, batch: DataFrame) -> tuple[Staged, DataFrame]
     columns = [*RIDE_COLUMNS, *FIRST]
     incoming = batch.select(*RIDE_COLUMNS).withColumn("duration_min", nan_to_null("duration_min"))
     incoming = incoming.withColumns({"first_ingested_at": F.col("ingested_at"), "first_fare_usd": F.col("fare_usd")})
-    bucket = F.pmod(F.xxhash64("ride_id"), F.lit(BUCKETS)).cast("string")
-    touched = [r[0] for r in incoming.select(bucket).distinct().collect()]
+    bucket = F.pmod(F.xxhash64("ride_id"), F.lit(BUCKETS)).cast("int").alias(PART)
+    touched = [str(r[0]) for r in incoming.select(bucket).distinct().collect()]
     if not touched:
         return None
     state = F.struct(*columns)
-    rows = incoming.select("ride_id", state.alias("state"), F.lit(None).cast(incoming.select(state).schema[0].dataType).alias("was"))
+    rows = incoming.select(bucket, "ride_id", state.alias("state"), F.lit(False).alias("stored"))
     known = store.read("rides", touched)
     if known is not None:
-        rows = rows.unionByName(known.select("ride_id", state.alias("state"), state.alias("was")))
+        rows = rows.unionByName(known.select(bucket, "ride_id", state.alias("state"), F.lit(True).alias("stored")))
     latest, first = F.col("state")["ingested_at"], F.col("state")["first_ingested_at"]
-    merged = rows.groupBy("ride_id").agg(
-        F.max_by("state", latest).alias("now"), F.min_by("state", first).alias("began"), F.first("was", ignorenulls=True).alias("was"))
-    merged = merged.select(*[F.col("now")[c].alias(c) for c in RIDE_COLUMNS], *[F.col("began")[c].alias(c) for c in FIRST], "was")
+    # One shuffle of the plain rows: a task gets a whole bucket, merges its rides and writes it.
+    merged = rows.repartitionById(BUCKETS, F.col(PART)).groupBy(PART, "ride_id").agg(
+        F.max_by("state", latest).alias("now"), F.min_by("state", first).alias("began"),
+        F.first(F.when(F.col("stored"), F.col("state")), ignorenulls=True).alias("was"))
+    merged = merged.select(PART, *[F.col("now")[c].alias(c) for c in RIDE_COLUMNS], *[F.col("began")[c].alias(c) for c in FIRST], "was")
     changed = F.col("was").isNull() | (F.col("was")["ingested_at"] != F.col("ingested_at")) \
         | (F.col("was")["first_ingested_at"] != F.col("first_ingested_at"))
-    merged = merged.select(*columns, changed.alias("changed"), F.when(changed, F.col("was")).alias("was"), bucket.alias(PART))
-    staged = store.stage("rides", merged, touched)
+    merged = merged.select(*columns, changed.alias("changed"), F.when(changed, F.col("was")).alias("was"), PART)
+    staged = store.stage("rides", merged, touched, placed=True)
     return staged, store.read_staged(staged, merged).where("changed").select(*columns, "was")
 
 

@@ -55,13 +55,14 @@ class PartStore:
         folders = [f"{self.path}/{known[p]}" for p in (known if parts is None else parts) if p in known]
         return self.spark.read.parquet(*folders) if folders else None
 
-    def stage(self, table: str, rows: DataFrame, touched: list[str]) -> Staged:
+    def stage(self, table: str, rows: DataFrame, touched: list[str], placed: bool = False) -> Staged:
         """Write the new contents of the touched parts; ``rows`` names each row's part in the column "part".
 
         Spark sizes the files: it splits a large part and packs small ones together.
+        With ``placed`` the rows of a part already lie together and are not shuffled.
         """
         folder = f"{table}/{uuid.uuid4().hex}"
-        rows.hint("rebalance", F.col(PART)).write.partitionBy(PART).parquet(f"{self.path}/{folder}")
+        (rows if placed else rows.hint("rebalance", F.col(PART))).write.partitionBy(PART).parquet(f"{self.path}/{folder}")
         return Staged(table, folder, touched)
 
     def read_staged(self, staged: Staged, rows: DataFrame) -> DataFrame:

@@ -119,3 +119,16 @@ def test_driver_days_follow_a_stream_after_a_restart(spark, tmp_path):
         F.count(F.lit(1)).alias("n_rides"), F.sum(F.col("fare_usd").cast("decimal(9,2)")).cast("double").alias("total_fare"))
     assert whole(found) == whole(want)
     assert live.read_current_rides(spark, target).count() == 60
+
+
+def test_a_merge_shuffles_the_rides_once(spark, tmp_path, monkeypatch, capsys):
+    stage = PartStore.stage
+
+    def shown(self, table, rows, touched, placed=False):
+        (rows if placed else rows.repartition("part")).explain()
+        return stage(self, table, rows, touched, placed)
+
+    monkeypatch.setattr(PartStore, "stage", shown)
+    rides, _ = frames(spark, *made_up_feed())
+    live.upsert_current_rides(spark, rides, f"{tmp_path}/rides")
+    assert capsys.readouterr().out.count("Exchange") == 1
