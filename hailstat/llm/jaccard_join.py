@@ -40,6 +40,7 @@ from hailstat.llm.word_arrays import Block, blocks, combine, hash_ranges, mix, w
 
 TABLE_GRAMS = 1 << 21
 COUNT_AT_ONCE = 1 << 22
+SET_BYTES = 1 << 18  # texts whose sets are made at once: a word takes many times its bytes on the way
 FILTER_BITS = 1 << 19  # of each segment; a false positive costs time only
 
 BUCKETS = 256  # of a set's sketch
@@ -150,6 +151,15 @@ def index_entries(text: np.ndarray, grams: np.ndarray, n_texts: int, percent: in
     return singles, (pair_text, np.concatenate([e for _, e in found]), n_rare[pair_text])
 
 
+def repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur more than once, and how often.  Sorts ``values`` in place, to take little memory."""
+    values.sort()
+    same = values[1:] == values[:-1]
+    first = np.flatnonzero(same & ~np.append(False, same[:-1])) if len(same) else np.zeros(0, np.int64)
+    last = np.flatnonzero(same & ~np.append(same[1:], False)) if len(same) else first
+    return values[first], last - first + 2
+
+
 def frequent_grams(docs: DataFrame, text: str, size: int) -> DataFrame:
     """Counts (gram, n) of n-grams that several texts of a task share.
 
@@ -160,12 +170,13 @@ def frequent_grams(docs: DataFrame, text: str, size: int) -> DataFrame:
         waiting: list[np.ndarray] = []
 
         def shared() -> pa.RecordBatch:
-            grams, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *waiting]), return_counts=True)
+            grams = np.concatenate([np.zeros(0, np.uint64), *waiting])
             waiting.clear()
-            return pa.record_batch({"gram": grams[n > 1].view(np.int64), "n": n[n > 1]})
+            grams, n = repeated(grams)
+            return pa.record_batch({"gram": grams.view(np.int64), "n": n})
 
         for batch in batches:
-            for block in blocks(batch.column(0)):
+            for block in blocks(batch.column(0), SET_BYTES):
                 waiting.append(gram_sets(block, size)[1])
                 if sum(map(len, waiting)) >= COUNT_AT_ONCE:
                     yield shared()
@@ -199,7 +210,7 @@ def _indexed(docs: DataFrame, text: str, keep: list[str], name: str, size: int,
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
         parts: dict[str, list[pa.Array]] = {"n": [], "key": [], "sketch": [], "singles": [], "pairs": []}
-        for block in blocks(texts):
+        for block in blocks(texts, SET_BYTES):
             of, grams = gram_sets(block, size)
             n = np.bincount(of, minlength=block.n_texts)
             keys = set_keys(of, grams, block.n_texts)
@@ -234,7 +245,7 @@ def _sets(keys: DataFrame, docs: DataFrame, text: str, size: int) -> DataFrame:
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for block in blocks(batch.column(0)):
+            for block in blocks(batch.column(0), SET_BYTES):
                 of, grams = gram_sets(block, size)
                 keys = set_keys(of, grams, block.n_texts)
                 cuts = np.searchsorted(of, np.arange(block.n_texts + 1))
@@ -427,7 +438,7 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
         keys, maybe = [np.zeros(0, np.int64)], [np.zeros(0, bool)]
-        for block in blocks(texts):
+        for block in blocks(texts, SET_BYTES):
             of, grams = gram_sets(block, size)
             own = set_keys(of, grams, block.n_texts)
             keys.append(own.view(np.int64))
