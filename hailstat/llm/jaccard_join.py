@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from hailstat.llm.components import connected_components
 from hailstat.llm.count_filter import build_filter, pack_counts, read_levels
 from hailstat.llm.hash_tables import least_count, lookup, sorted_table
-from hailstat.llm.text_columns import documents, stored, unused_name, with_text_results
+from hailstat.llm.text_columns import documents, stored, unused_name, with_small_results, with_text_results
 from hailstat.llm.word_arrays import Block, blocks, combine, hash_ranges, mix, words_of
 
 TABLE_GRAMS = 1 << 21
@@ -167,20 +167,24 @@ def frequent_grams(docs: DataFrame, text: str, size: int) -> DataFrame:
     counted there.  The counts only decide the order, never the result.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[np.ndarray] = []
+        held, used = np.empty(COUNT_AT_ONCE, np.uint64), 0  # takes memory only as far as it is filled
 
-        def shared() -> pa.RecordBatch:
-            grams = np.concatenate([np.zeros(0, np.uint64), *waiting])
-            waiting.clear()
+        def shared(grams: np.ndarray) -> pa.RecordBatch:
             grams, n = repeated(grams)
             return pa.record_batch({"gram": grams.view(np.int64), "n": n})
 
         for batch in batches:
             for block in blocks(batch.column(0), SET_BYTES):
-                waiting.append(gram_sets(block, size)[1])
-                if sum(map(len, waiting)) >= COUNT_AT_ONCE:
-                    yield shared()
-        yield shared()
+                grams = gram_sets(block, size)[1]
+                if used + len(grams) > len(held):
+                    yield shared(held[:used])
+                    used = 0
+                if len(grams) > len(held):
+                    yield shared(grams)
+                else:
+                    held[used : used + len(grams)] = grams
+                    used += len(grams)
+        yield shared(held[:used])
 
     counted = docs.select(F.col(f"`{text}`").cast("string")).mapInArrow(count, "gram long, n long")
     return counted.groupBy("gram").agg(F.sum("n").alias("n"))
@@ -446,7 +450,7 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         return {"key": pa.array(np.concatenate(keys)), "maybe": pa.array(np.concatenate(maybe))}
 
     # rows that surely have no copy pass by; only the others are shuffled with their texts
-    keyed = with_text_results(docs, text, compute, "key long, maybe boolean", name)
+    keyed = with_small_results(docs, text, compute, "key long, maybe boolean", name)
     columns = [F.col(f"`{c}`") for c in docs.columns]
     few = keyed.where(F.col(name)["maybe"])
     judged = few.join(shared.toDF("_key", "_id", "_stays"), F.col(name)["key"] == F.col("_key"), "left")

@@ -26,6 +26,7 @@ WIDTH = 4  # bytes of a character in a stored n-gram
 SPACE = ord(" ") + 1
 COUNTED_AT_ONCE = 1 << 21  # different n-grams that a task holds before it passes them on
 ROWS_AT_ONCE = 1 << 16
+TEXT_BYTES = 1 << 18  # texts whose n-grams are found at once: a character takes many times its bytes on the way
 
 # Odd factors of an n-gram's last character, the one before it, and so on.
 FACTORS = mix(np.arange(1, ORDER + 1, dtype=np.uint64)) | np.uint64(1)
@@ -95,10 +96,10 @@ def count_grams(docs: DataFrame, text: str = "text") -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[tuple[Grams, np.ndarray]] = []
         for batch in batches:
-            for block in blocks(batch.column(0)):
+            for block in blocks(batch.column(0), TEXT_BYTES):
                 grams, number, _ = grams_of(block)
                 parts.append((grams, np.bincount(number, minlength=len(grams.keys))))
-                if len(parts) > 8:
+                if len(parts) > 32:
                     parts = [merged(parts)]
                     if len(parts[0][1]) > COUNTED_AT_ONCE:
                         yield from rows(*parts.pop())

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstat.llm.perplexity import NgramModel, count_grams, fit_model, log_likelihoods
-from hailstat.llm.text_columns import documents, stored, unused_name, with_text_results
+from hailstat.llm.perplexity import TEXT_BYTES, NgramModel, count_grams, fit_model, log_likelihoods
+from hailstat.llm.text_columns import documents, stored, unused_name, with_small_results
 from hailstat.llm.word_arrays import Block, blocks, combine, hash_ranges, mix, text_sums, words_of
 
 WINDOW = 8  # words in a window that counts as repeated
@@ -74,7 +74,7 @@ def repeated_window_words(block: Block, text: np.ndarray, hashes: np.ndarray) ->
 def measure(texts: pa.Array, model: NgramModel) -> dict[str, pa.Array]:
     """The counts and the log-likelihood that the rules need, for each text."""
     parts = []
-    for block in blocks(texts):
+    for block in blocks(texts, TEXT_BYTES):
         words = words_of(block)
         inside = np.zeros(len(block.data) + 1, np.int8)
         inside[words.start] = 1
@@ -120,7 +120,7 @@ def apply_rules(docs: DataFrame, text: str = "text", lang: str = "lang", keep: l
     language = unused_name(docs, "language")
     tagged = docs.withColumn(language, F.col(f"`{lang}`").cast("string"))
     found = unused_name(tagged, "measures")
-    measured = stored(with_text_results(tagged, text, compute, MEASURES, found, [*keep, language]), "measures")
+    measured = stored(with_small_results(tagged, text, compute, MEASURES, found, [*keep, language]), "measures")
 
     m = F.col(found)
 

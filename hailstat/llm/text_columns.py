@@ -63,6 +63,22 @@ def with_text_results(docs: DataFrame, text: str, compute: Callable[..., dict[st
     return picked.mapInArrow(run, schema)
 
 
+def with_small_results(docs: DataFrame, text: str, compute: Callable[[pa.Array], dict[str, pa.Array]],
+                       fields: str, name: str, keep: list[str] | None = None) -> DataFrame:
+    """Like ``with_text_results``, for results much smaller than the texts: these are made for a whole batch at
+    once.  Only the texts go to Python, and no column comes back from there but the new one."""
+    keep = docs.columns if keep is None else keep
+    names = StructType.fromDDL(fields).fieldNames()
+
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [compute(part.column(0)) for part in _slices(pa.record_batch([texts], ["text"]), 0)] or [compute(texts)]
+        return pa.StructArray.from_arrays([pa.concat_arrays([found[c] for found in parts]) for c in names], names)
+
+    # taken as not deterministic, so that Spark never computes it again for a filter
+    found = F.arrow_udf(run, fields).asNondeterministic()(F.col(f"`{text}`").cast("string"))
+    return docs.select(*[F.col(f"`{c}`") for c in keep], found.alias(name))
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back: the plan
     before it is not run again, and a lost executor loses none of it."""
