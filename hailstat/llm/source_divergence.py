@@ -112,7 +112,7 @@ def shared_term_sums(terms: DataFrame) -> DataFrame:
         return (p - q) ** 2 // q
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((3, 0), np.int64)
+        sums = pa.table({c: pa.array([], pa.int64()) for c in ("a", "b", "more")})
         for batch in batches:
             lists = batch.column(0)
             ids, p, p0 = (c.to_numpy() for c in lists.flatten().flatten())
@@ -126,15 +126,11 @@ def shared_term_sums(terms: DataFrame) -> DataFrame:
                 a = np.repeat(np.arange(at, end), partners[at:end])
                 b = np.arange(len(a)) - (before[a] - before[at]) + first[a]
                 more = f(p[a], p[b]) - f(p[a], p0[b]) - f(p0[a], p[b]) + f(p0[a], p0[b])
-                found = np.concatenate([sums, np.stack([ids[a], ids[b], more])], axis=1)
-                known, code = np.unique(found[:2], return_inverse=True)
-                code = code.reshape(2, -1)
-                pair, place = np.unique(code[0] * len(known) + code[1], return_inverse=True)
-                total = np.zeros(len(pair), np.int64)
-                np.add.at(total, place, found[2])
-                sums = np.stack([known[pair // len(known)], known[pair % len(known)], total])
+                found = pa.concat_tables([sums, pa.table({"a": ids[a], "b": ids[b], "more": more})])
+                found = found.group_by(["a", "b"], use_threads=False).aggregate([("more", "sum")])
+                sums = found.select(["a", "b", "more_sum"]).rename_columns(["a", "b", "more"])
                 at = end
-        yield pa.record_batch({"a": sums[0], "b": sums[1], "more": sums[2]})
+        yield from sums.to_batches()
 
     found = terms.select("uses").mapInArrow(add, "a long, b long, more long")
     return found.where("a <> b").groupBy("a", "b").agg(F.sum("more").alias("more"))
